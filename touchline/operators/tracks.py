@@ -28,13 +28,15 @@ CHUNK_SECONDS = 300
 CHUNK = "_chunk"
 
 
-def time_chunk(ts, seconds: int = CHUNK_SECONDS) -> Column:
-    """Index of the fixed-length slice of event time a timestamp falls in."""
+def time_chunk(ts, seconds: int | None = None) -> Column:
+    """Index of the fixed-length slice of event time a timestamp falls in
+    (``CHUNK_SECONDS`` long unless given)."""
+    seconds = seconds or CHUNK_SECONDS
     t = F.col(ts) if isinstance(ts, str) else ts
     return F.floor(F.unix_micros(t) / F.lit(seconds * 1_000_000)).cast("long")
 
 
-def add_chunk(df: DataFrame, ts: str = "ts", seconds: int = CHUNK_SECONDS) -> DataFrame:
+def add_chunk(df: DataFrame, ts: str = "ts", seconds: int | None = None) -> DataFrame:
     return df.withColumn(CHUNK, time_chunk(ts, seconds))
 
 
