@@ -17,11 +17,16 @@ ROSTER_KEYS = ["match_id", "object_id"]
 ROSTER_VALUES = ["name", "alias", "object_type"]
 
 
-def latest_versions(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The row with the largest seq per key, tombstones included."""
-    latest = F.max_by(F.struct(*[F.col(c) for c in values + ["deleted", "seq"]]), F.col("seq"))
+def _tracked(values: list[str], order: str) -> list[str]:
+    return values + [c for c in ["deleted", order] if c not in values]
+
+
+def latest_versions(log: DataFrame, keys: list[str], values: list[str], order: str = "seq") -> DataFrame:
+    """The row with the largest ``order`` per key, tombstones included."""
+    cols = _tracked(values, order)
+    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order))
     return (log.groupBy(*keys).agg(latest.alias("_v"))
-            .select(*keys, *[F.col("_v").getField(c).alias(c) for c in values + ["deleted", "seq"]]))
+            .select(*keys, *[F.col("_v").getField(c).alias(c) for c in cols]))
 
 
 def latest_metadata(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -42,27 +47,32 @@ def current_roster(roster_log: DataFrame) -> DataFrame:
 
 
 def merge_changelog(spark: SparkSession, batch: DataFrame, table_dir: str,
-                    keys: list[str], values: list[str]) -> DataFrame:
+                    keys: list[str], values: list[str], version: int | None = None,
+                    order: str = "seq") -> DataFrame:
     """Merge one batch of changelog rows into a persistent table folder.
 
     The folder keeps the latest version of every key (tombstones too, so an
     older re-sent row can never resurrect a deleted key) as numbered versions
     ``v=<n>``; each merge writes version n+1 from version n plus the batch, so
-    a failed merge leaves the previous version intact. Returns the current
-    table (tombstones dropped) as of the new version.
+    a failed merge leaves the previous version intact. With an explicit
+    ``version`` (a streaming micro-batch id) the merge reads the latest version
+    below it, so replaying the same micro-batch rewrites the same version.
+    Returns the current table (tombstones dropped) as of the new version.
     """
-    version = latest_table_version(spark, table_dir)
-    cols = keys + values + ["deleted", "seq"]
+    nxt = version
+    version = latest_table_version(spark, table_dir, below=nxt)
+    cols = keys + _tracked(values, order)
     merged = batch.select(*cols)
     if version is not None:
         merged = spark.read.parquet(f"{table_dir}/v={version}").select(*cols).unionByName(merged)
-    nxt = 0 if version is None else version + 1
-    latest_versions(merged, keys, values).write.mode("overwrite").parquet(f"{table_dir}/v={nxt}")
+    if nxt is None:
+        nxt = 0 if version is None else version + 1
+    latest_versions(merged, keys, values, order).write.mode("overwrite").parquet(f"{table_dir}/v={nxt}")
     return read_merged_table(spark, table_dir, keys, values)
 
 
-def latest_table_version(spark: SparkSession, table_dir: str) -> int | None:
-    """Largest committed version number of a merged table folder, if any."""
+def latest_table_version(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
+    """Largest committed version number of a merged table folder (optionally below a bound)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
@@ -74,7 +84,8 @@ def latest_table_version(spark: SparkSession, table_dir: str) -> int | None:
         name = status.getPath().getName()
         done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
         if name.startswith("v=") and name[2:].isdigit() and fs.exists(done):
-            versions.append(int(name[2:]))
+            if below is None or int(name[2:]) < below:
+                versions.append(int(name[2:]))
     return max(versions) if versions else None
 
 
@@ -82,5 +93,7 @@ def read_merged_table(spark: SparkSession, table_dir: str, keys: list[str],
                       values: list[str]) -> DataFrame:
     """Current rows of a merged table folder (tombstones dropped)."""
     version = latest_table_version(spark, table_dir)
+    if version is None:
+        return None
     df = spark.read.parquet(f"{table_dir}/v={version}")
     return df.filter(~F.coalesce(F.col("deleted"), F.lit(False))).select(*keys, *values)
