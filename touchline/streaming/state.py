@@ -35,6 +35,21 @@ def _empty(columns: dict[str, str]) -> pd.DataFrame:
     return pd.DataFrame({c: pd.Series(dtype=t) for c, t in columns.items()})
 
 
+DTYPES = {"ts_us": "int64", "seq": "int64", "h": "int64", "object_id": "int32", "is_ball": "bool",
+          "x": "float64", "y": "float64", "z": "float64",
+          **{f"f{i}": "int32" for i in range(6)}}
+
+
+def _typed(frame: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
+    """The buffer columns with their fixed dtypes (empty state arrays come back untyped)."""
+    return frame[columns].astype({c: DTYPES[c] for c in columns})
+
+
+def _combine(buffer: pd.DataFrame, new: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
+    parts = [_typed(f, columns) for f in (buffer, new) if len(f)]
+    return pd.concat(parts, ignore_index=True) if parts else _typed(buffer, columns)
+
+
 def _release(buffer: pd.DataFrame, watermark_us: int):
     """Split a buffer into rows ready for release (sorted, de-duplicated) and the rest."""
     ready = buffer[buffer["ts_us"] < watermark_us].sort_values(["ts_us", "seq"], kind="stable")
@@ -44,9 +59,9 @@ def _release(buffer: pd.DataFrame, watermark_us: int):
 
 
 def _incoming(pdfs, columns: list[str], watermark_us: int) -> pd.DataFrame:
-    parts = [p[columns] for p in pdfs]
+    parts = [_typed(p, columns) for p in pdfs if len(p)]
     if not parts:
-        return pd.DataFrame(columns=columns)
+        return _typed(pd.DataFrame({c: [] for c in columns}), columns)
     new = pd.concat(parts, ignore_index=True)
     if watermark_us > 0:
         new = new[new["ts_us"] >= watermark_us]  # behind the watermark: late, or a re-delivery
@@ -54,11 +69,13 @@ def _incoming(pdfs, columns: list[str], watermark_us: int) -> pd.DataFrame:
 
 
 def _buffer_from_state(values: tuple, columns: list[str], offset: int) -> pd.DataFrame:
-    return pd.DataFrame({c: np.asarray(values[offset + i]) for i, c in enumerate(columns)})
+    frame = pd.DataFrame({c: list(values[offset + i] or []) for i, c in enumerate(columns)})
+    return _typed(frame, columns)
 
 
 def _buffer_to_state(buffer: pd.DataFrame, columns: list[str]) -> list:
-    return [buffer[c].tolist() for c in columns]
+    typed = _typed(buffer, columns)
+    return [typed[c].tolist() for c in columns]
 
 
 def _set_timeout(state, rest: pd.DataFrame) -> None:
@@ -83,9 +100,9 @@ def zone_event_state(key, pdfs, state):
         buffer = _buffer_from_state(s, ZONE_IN, 0)
         last = [int(v) for v in s[9:15]]
     else:
-        buffer, last = pd.DataFrame(columns=ZONE_IN), list(INITIAL_FLAGS)
+        buffer, last = _typed(pd.DataFrame({c: [] for c in ZONE_IN}), ZONE_IN), list(INITIAL_FLAGS)
     new = _incoming(pdfs, ZONE_IN, wm)
-    buffer = pd.concat([buffer, new], ignore_index=True) if len(new) else buffer
+    buffer = _combine(buffer, new, ZONE_IN)
     ready, rest = _release(buffer, wm)
     out = []
     if len(ready):
@@ -124,10 +141,10 @@ def kinematics_state(key, pdfs, state):
         tail = pd.DataFrame({"ts_us": np.asarray(s[6], dtype=np.int64), "x": np.asarray(s[7], dtype=float),
                              "y": np.asarray(s[8], dtype=float), "z": np.asarray(s[9], dtype=float)})
     else:
-        buffer = pd.DataFrame(columns=KIN_IN)
+        buffer = _typed(pd.DataFrame({c: [] for c in KIN_IN}), KIN_IN)
         tail = pd.DataFrame({"ts_us": np.zeros(0, np.int64), "x": [], "y": [], "z": []})
     new = _incoming(pdfs, KIN_IN, wm)
-    buffer = pd.concat([buffer, new], ignore_index=True) if len(new) else buffer
+    buffer = _combine(buffer, new, KIN_IN)
     ready, rest = _release(buffer, wm)
     out = _empty({"match_id": "int64", "object_id": "int32", "ts_us": "int64", "seq": "int64",
                   "dx": "float64", "dy": "float64", "dz": "float64", "distance": "float64",
@@ -216,10 +233,10 @@ def _match_state(key, pdfs, state, emit: str):
                   for o, t, q, x, y, z in zip(s[8], s[9], s[10], s[11], s[12], s[13])}
         poss = _Possession(s[14], s[15], s[16], s[17], s[18], s[19], s[20])
     else:
-        buffer, latest = pd.DataFrame(columns=MATCH_IN), {}
+        buffer, latest = _typed(pd.DataFrame({c: [] for c in MATCH_IN}), MATCH_IN), {}
         poss = _Possession(-1, [], [], [], 0, -1, -1)
     new = _incoming(pdfs, MATCH_IN, wm)
-    buffer = pd.concat([buffer, new], ignore_index=True) if len(new) else buffer
+    buffer = _combine(buffer, new, MATCH_IN)
     ready, rest = _release(buffer, wm)
     nearest, changes = [], []
     for ts, seq, obj, is_ball, x, y, z in zip(ready["ts_us"].to_numpy(np.int64), ready["seq"].to_numpy(np.int64),
