@@ -8,7 +8,7 @@ would silently null such values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.keys import KEY_PATTERN, object_key, split_object_key
@@ -60,16 +60,34 @@ def drop_redeliveries(valid: DataFrame) -> DataFrame:
             .select("record_key", "payload", *[F.col("_r").getField(c).alias(c) for c in cols]))
 
 
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """One record per distinct (record_key, payload): the smallest seq.
+
+    Validity depends on the key and payload alone, so removing re-deliveries
+    before parsing is exact; the aggregate combines map-side, and every
+    distinct record is then parsed once, in parallel after the shuffle.
+    """
+    first = F.min_by(F.struct("seq", "received"), F.col("seq"))
+    return (records.groupBy("record_key", "payload").agg(first.alias("_r"))
+            .select(F.col("_r.seq").alias("seq"), "record_key", "payload", F.col("_r.received").alias("received")))
+
+
+def _valid_after_dedup() -> Column:
+    # Referencing seq (an aggregate output) keeps the optimizer from pushing the
+    # validity test below the de-duplication, where it would run before the shuffle.
+    return F.when(F.col("seq").isNotNull(), F.col("valid")).otherwise(F.lit(False))
+
+
 def feed_positions(records: DataFrame, zero_z: bool = False) -> DataFrame:
     """Valid, de-duplicated feed records as positions."""
-    d = drop_redeliveries(valid_feed(parse_feed(records)))
+    d = parse_feed(first_deliveries(records)).filter(_valid_after_dedup())
     z = F.coalesce(F.col("z"), F.lit(0.0)) if zero_z else F.col("z")
     return d.select("match_id", "object_id", "ts", "seq", "x", "y", z.alias("z"))
 
 
 def feed_with_received(records: DataFrame) -> DataFrame:
     """Valid, de-duplicated feed records keeping their delivery time."""
-    d = drop_redeliveries(valid_feed(parse_feed(records)))
+    d = parse_feed(first_deliveries(records)).filter(_valid_after_dedup())
     return d.select("match_id", "object_id", "ts", "seq", "received")
 
 
@@ -100,6 +118,6 @@ def record_match(records: DataFrame) -> DataFrame:
     return records.withColumn("record_match_id", F.coalesce(key_match, pm))
 
 
-__all__ = ["KEY_PATTERN", "parse_feed", "feed_quarantine", "valid_feed", "drop_redeliveries",
+__all__ = ["KEY_PATTERN", "parse_feed", "first_deliveries", "feed_quarantine", "valid_feed", "drop_redeliveries",
            "feed_positions", "feed_with_received", "record_key_parts", "feed_event_times",
            "record_match"]
