@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.asof import ball_player_asof, ball_samples, nearest_player, players_near_ball
@@ -41,8 +42,17 @@ class Archive:
 
     @cached_property
     def positions(self) -> DataFrame:
-        """Usable positions, null height read as 0, with the pitch size attached."""
-        return archive_positions(self.samples, self.matches, zero_z=True, keep_pitch=True)
+        """Usable positions, null height read as 0, with the pitch size attached.
+
+        Persisted (memory, spilling to disk): every job reads positions in
+        several branches (tracks and their chunk carry-ins, as-of probes and
+        samples), which would otherwise each rescan and reshuffle the archive.
+        The cached partitions keep their (match, object, chunk) hash
+        partitioning, so the track windows need no further exchange. A lost
+        executor's blocks are recomputed from lineage.
+        """
+        p = archive_positions(self.samples, self.matches, zero_z=True, keep_pitch=True)
+        return p.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def balls(self) -> DataFrame:
