@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import TimestampType
 
 TABLES = ["tracking_samples", "feed_records", "match_properties", "match_log", "roster_log",
           "archive_files"]
@@ -27,8 +27,6 @@ def spark_rows(df: DataFrame) -> pd.DataFrame:
     for f in df.schema.fields:
         if isinstance(f.dataType, TimestampType):
             cols.append(F.unix_micros(F.col(f.name)).alias(f.name))
-        elif isinstance(f.dataType, StructType):
-            cols.append(F.to_json(F.col(f.name)).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return df.select(*cols).toPandas()
@@ -37,6 +35,10 @@ def spark_rows(df: DataFrame) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, tuple):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
