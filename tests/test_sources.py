@@ -103,3 +103,31 @@ def test_csv_scan_round_trip(spark, tmp_path):
     got = archive.tracking_csv_scan(spark, str(tmp_path / "*" / "m*" / "*" / "*.csv")).collect()
     assert sorted((r.match_id, r.offset_ms, r.object_id, r.x) for r in got) == [(42, 40, 200, 1.5), (42, 80, 200, 1.6)]
     assert len({r.seq for r in got}) == 2
+
+
+def test_keyed_json_round_trip(spark, tmp_path):
+    from touchline.schemas import POSITIONS
+    from touchline.sources.keyed import keyed_json_sink, keyed_json_source
+    from touchline.functions.keys import object_key
+    when = dt.datetime(2019, 6, 5, 20, 45, 0, 40000, tzinfo=UTC)
+    df = spark.createDataFrame([(1, 7, when, 3, 1.5, -2.0, 0.0), (1, 200, when, 4, 0.5, 0.25, 1.0)], POSITIONS)
+    out = str(tmp_path / "keyed")
+    keyed_json_sink(df, object_key(), out, order=["ts", "seq"], columns=POSITIONS.fieldNames())
+    back = keyed_json_source(spark.read.json(out), POSITIONS)
+    got = sorted((r.record_key, r.object_id, r.seq, r.x, r.ts.microsecond) for r in back.collect())
+    assert got == [("1.200", 200, 4, 0.5, 40000), ("1.7", 7, 3, 1.5, 40000)]
+
+
+def test_metadata_load_and_merge(spark, tmp_path):
+    from touchline.schemas import MATCH_LOG
+    from touchline.sources.changelog import MATCH_KEYS, MATCH_VALUES, merge_changelog, metadata_load
+    k = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    rows = [(1, 5, k, 105.0, 68.0, False, k), (2, 5, k, 100.0, 64.0, False, k), (3, 6, k, 105.0, 68.0, False, k),
+            (4, 6, None, None, None, True, k)]
+    log = str(tmp_path / "log")
+    metadata_load(spark.createDataFrame(rows[:2], MATCH_LOG), MATCH_LOG, log)
+    metadata_load(spark.createDataFrame(rows[2:], MATCH_LOG), MATCH_LOG, log)
+    table = str(tmp_path / "matches")
+    merge_changelog(spark, spark.read.parquet(log).filter("seq <= 2"), table, MATCH_KEYS, MATCH_VALUES)
+    final = merge_changelog(spark, spark.read.parquet(log).filter("seq > 2"), table, MATCH_KEYS, MATCH_VALUES)
+    assert [(r.match_id, r.pitch_length) for r in final.collect()] == [(5, 100.0)]

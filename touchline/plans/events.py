@@ -100,3 +100,25 @@ def possession_changes(spark: SparkSession, root: str) -> DataFrame:
     """Batch winners that differ from the match's previous winner."""
     return archive_possession_changes(Archive(spark, root)).select(
         "match_id", "ts", "event_type", "object_id", "object_key")
+
+
+def run_zone_event_job(spark: SparkSession, root: str, out: str) -> None:
+    """Write zone events as keyed JSON records keyed by match, in (ts, seq) order per match."""
+    from touchline.sources.keyed import keyed_json_sink
+    ev = archive_zone_events(Archive(spark, root))
+    keyed_json_sink(ev, "match_id", out, order=["ts", "seq"], columns=ZONE_EVENT_COLUMNS)
+
+
+def run_kinematics_job(spark: SparkSession, root: str, out: str) -> None:
+    """Write kinematics as keyed JSON records keyed by '<match_id>.<object_id>'."""
+    from touchline.functions.keys import object_key
+    from touchline.sources.keyed import keyed_json_sink
+    k = kinematics(Archive(spark, root).positions).select(*KINEMATICS_COLUMNS)
+    keyed_json_sink(k, object_key(), out, order=["ts", "seq"], columns=KINEMATICS_COLUMNS)
+
+
+def run_possession_event_job(spark: SparkSession, root: str, out: str) -> None:
+    """Write possession events as keyed JSON records keyed by match."""
+    from touchline.sources.keyed import keyed_json_sink
+    keyed_json_sink(possession_event_job(spark, root), "match_id", out, order=["ts"],
+                    columns=POSSESSION_EVENT_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import asof, zones
+from touchline.operators.selection import filter_match, filter_objects
 from touchline.operators.tracks import running_count
 from touchline.plans.inputs import Archive
 from touchline.schemas import POSITION_COLUMNS
@@ -61,24 +62,13 @@ def ball_semi_join(spark: SparkSession, root: str) -> DataFrame:
 
 def match_positions(spark: SparkSession, root: str, match_ids=(19990001,)) -> DataFrame:
     """Positions of the chosen matches; the filter reaches the parquet scan."""
-    a = Archive(spark, root)
-    ids = [int(m) for m in match_ids]
-    if not ids:
-        return a.positions.select(*POSITION_COLUMNS).limit(0)
-    return a.positions.filter(F.col("match_id").isin(*ids)).select(*POSITION_COLUMNS)
+    return filter_match(Archive(spark, root).positions, match_ids).select(*POSITION_COLUMNS)
 
 
 def object_samples(spark: SparkSession, root: str, ids=(200,), types=()) -> DataFrame:
     """Positions of chosen sensor ids or current-roster object types."""
     a = Archive(spark, root)
-    keep = F.col("object_id").isin(*[int(i) for i in ids]) if ids else F.lit(False)
-    p = a.positions.select(*POSITION_COLUMNS)
-    if types:
-        typed = a.roster.filter(F.col("object_type").isin(*[int(t) for t in types])).select(
-            "match_id", "object_id", F.lit(True).alias("_typed"))
-        p = p.join(typed, ["match_id", "object_id"], "left")
-        keep = keep | F.coalesce(F.col("_typed"), F.lit(False))
-    return p.filter(keep).select(*POSITION_COLUMNS)
+    return filter_objects(a.positions.select(*POSITION_COLUMNS), a.roster, ids, types).select(*POSITION_COLUMNS)
 
 
 def ball_zone_flags(spark: SparkSession, root: str) -> DataFrame:

@@ -97,3 +97,8 @@ def read_merged_table(spark: SparkSession, table_dir: str, keys: list[str],
         return None
     df = spark.read.parquet(f"{table_dir}/v={version}")
     return df.filter(~F.coalesce(F.col("deleted"), F.lit(False))).select(*keys, *values)
+
+
+def metadata_load(rows: DataFrame, schema, target: str) -> None:
+    """Append match or roster changelog rows, conformed to ``schema``, to a log folder."""
+    rows.to(schema).write.mode("append").parquet(target)
