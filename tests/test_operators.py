@@ -133,21 +133,21 @@ A, B = 7, 110
 
 def test_possession_time_mode(spark):
     secs = [[A] * 13 + [B] * 12, [A] * 25, [B] * 12, [A] * 13, [A] * 5 + [B] * 20]
-    ch = possession.possession_pipeline(nearest_records(spark, secs)).orderBy("ts").collect()
+    ch = possession.changes_from_nearest(nearest_records(spark, secs)).orderBy("ts").collect()
     assert [r.object_id for r in ch] == [A, B]
     assert ch[0].ts.second == 0 and ch[0].ts.microsecond == 240000  # B's last record of batch 1
 
 
 def test_possession_count_mode(spark):
     secs = [[A] * 13 + [B] * 12, [A] * 25, [B] * 12, [A] * 13, [A] * 5 + [B] * 20]
-    ch = possession.possession_pipeline(nearest_records(spark, secs), "count").orderBy("ts").collect()
+    ch = possession.changes_from_nearest(nearest_records(spark, secs), "count").orderBy("ts").collect()
     assert [r.object_id for r in ch] == [A, B]
 
 
 def test_modes_differ_on_thin_seconds(spark):
     secs = [[A] * 10, [A] * 10, [A] * 10]
-    assert possession.possession_pipeline(nearest_records(spark, secs)).count() == 0
-    assert possession.possession_pipeline(nearest_records(spark, secs), "count").count() == 1
+    assert possession.changes_from_nearest(nearest_records(spark, secs)).count() == 0
+    assert possession.changes_from_nearest(nearest_records(spark, secs), "count").count() == 1
 
 
 def test_lag_across_chunks_matches_plain_window(spark, monkeypatch):

@@ -94,6 +94,6 @@ def possession_events(changes: DataFrame, roster: DataFrame) -> DataFrame:
                     "name", "alias", "object_type"))
 
 
-def possession_pipeline(nearest: DataFrame, mode: str = "time") -> DataFrame:
+def changes_from_nearest(nearest: DataFrame, mode: str = "time") -> DataFrame:
     """nearest records -> changes (without names)."""
     return possession_changes(dominant_player(possession_counts(possession_batches(nearest, mode))))

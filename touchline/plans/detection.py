@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.asof import ball_player_asof, ball_samples, nearest_player, players_near_ball
 from touchline.operators.kinematics import KINEMATICS_COLUMNS, kinematics
-from touchline.operators.possession import possession_events, possession_pipeline
+from touchline.operators.possession import possession_events, changes_from_nearest
 from touchline.operators.zones import add_zone_flags, zone_events
 from touchline.plans.events import POSSESSION_EVENT_COLUMNS, ZONE_EVENT_COLUMNS
 from touchline.plans.inputs import Archive
@@ -57,7 +57,7 @@ def run_archive_event_detection(spark: SparkSession, root: str, out: str) -> Non
     jobs = {
         "zone_events": lambda: zone_events(add_zone_flags(balls)).select(*ZONE_EVENT_COLUMNS),
         "possession_events": lambda: possession_events(
-            possession_pipeline(nearest_player(players_near_ball(ball_player_asof(positions, balls)))),
+            changes_from_nearest(nearest_player(players_near_ball(ball_player_asof(positions, balls)))),
             a.roster).select(*POSSESSION_EVENT_COLUMNS),
         "kinematics": lambda: kinematics(positions).select(*KINEMATICS_COLUMNS),
     }

@@ -56,7 +56,7 @@ def feed_nearest(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_possession_events(spark: SparkSession, root: str) -> DataFrame:
     _, roster = _meta(spark, root)
-    changes = possession.possession_pipeline(feed_nearest(spark, root))
+    changes = possession.changes_from_nearest(feed_nearest(spark, root))
     return possession.possession_events(changes, roster)
 
 
