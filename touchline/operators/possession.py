@@ -13,6 +13,7 @@ event's time is the holder-sample time of the batch's last record.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,7 +78,12 @@ def dominant_player(counts: DataFrame, threshold: float = THRESHOLD,
 
 
 def possession_changes(winners: DataFrame) -> DataFrame:
-    """Winners that differ from the match's previous winner, in batch order."""
+    """Winners that differ from the match's previous winner, in batch order.
+
+    The winners (one row per match-second at most) are persisted because the
+    lag reads them twice: for the rows and for the chunk carry-ins.
+    """
+    winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
     d = with_previous(winners.withColumn(CHUNK, time_chunk("batch_start", 3600)), ["object_id"],
                       keys=["match_id"], order=["batch_start", "batch_id"])
     prev = F.col("prev1").getField("object_id")

@@ -109,7 +109,8 @@ def running_count(df: DataFrame, flag: Column | None = None, out: str = "rank",
     w = (Window.partitionBy(*part).orderBy(*_orders(order, descending))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = df.withColumn("_one", one).withColumn("_within", F.sum("_one").over(w))
-    totals = d.groupBy(*part).agg(F.sum("_one").alias("_total"))
+    # Chunk totals come from the input, not the windowed frame, so the window runs once.
+    totals = df.withColumn("_one", one).groupBy(*part).agg(F.sum("_one").alias("_total"))
     wc = (Window.partitionBy(*keys).orderBy(_chunk_order(descending))
           .rowsBetween(Window.unboundedPreceding, -1))
     totals = totals.select(*part, F.coalesce(F.sum("_total").over(wc), F.lit(0)).alias("_before"))
@@ -135,7 +136,8 @@ def forward_fill(df: DataFrame, value: str, out: str, keys: list[str] | None = N
     pick = F.min_by if descending else F.max_by
     last_in_chunk = pick(F.when(present, F.col(value)),
                          F.when(present, F.struct(*[F.col(c) for c in full])))
-    chunks = d.groupBy(*part).agg(last_in_chunk.alias("_last"))
+    # The chunk's last value comes from the input, not the windowed frame, so the window runs once.
+    chunks = df.groupBy(*part).agg(last_in_chunk.alias("_last"))
     wc = (Window.partitionBy(*keys).orderBy(_chunk_order(descending))
           .rowsBetween(Window.unboundedPreceding, -1))
     chunks = chunks.select(*part, F.last("_last", ignorenulls=True).over(wc).alias("_carry"))

@@ -67,4 +67,6 @@ class Archive:
 
     @cached_property
     def nearest(self) -> DataFrame:
-        return nearest_player(self.near())
+        """Nearest-player records, persisted: one row per ball sample with a holder,
+        read by several branches of every possession job."""
+        return nearest_player(self.near()).persist(StorageLevel.MEMORY_AND_DISK)
