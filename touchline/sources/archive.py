@@ -51,10 +51,10 @@ def tracking_file_manifest(files: DataFrame) -> DataFrame:
 
 def manifest_counts(manifest: DataFrame) -> DataFrame:
     """Tracking files per (match, group), plus a total per match (group null)."""
-    return (manifest.groupBy(F.col("match_id"), F.col("file_group"))
-            .agg(F.count(F.lit(1)).alias("files"))
-            .unionByName(manifest.groupBy("match_id").agg(F.count(F.lit(1)).alias("files"))
-                         .withColumn("file_group", F.lit(None).cast("string")))
+    # One pass: the rollup's (match, group) and (match) levels; the grand total is dropped.
+    # Tracking files always have a match and a group, so a null group marks the match total.
+    return (manifest.rollup("match_id", "file_group").agg(F.count(F.lit(1)).alias("files"))
+            .filter(F.col("match_id").isNotNull())
             .select("match_id", "file_group", "files"))
 
 
