@@ -298,17 +298,20 @@ LATEST_OUT = "match_id bigint, object_id int, ts_us bigint, seq bigint, x double
 def latest_position_state(key, pdfs, state):
     """The sample with the largest (ts, seq) of one track; re-deliveries of it are ignored."""
     match_id, object_id = int(key[0]), int(key[1])
-    parts = [p[LATEST_IN] for p in pdfs]
-    new = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=LATEST_IN)
-    new = new.sort_values(["ts_us", "seq"], kind="stable").drop_duplicates(subset=["h"], keep="first")
+    parts = [p[LATEST_IN] for p in pdfs if len(p)]
     best = tuple(state.get) if state.exists else None
     changed = False
-    for row in new.itertuples(index=False):
-        cand = (int(row.ts_us), int(row.seq), int(row.h), float(row.x), float(row.y), float(row.z))
-        if best is not None and cand[2] == best[2]:
-            continue
-        if best is None or (cand[0], cand[1]) > (best[0], best[1]):
-            best, changed = cand, True
+    if parts:
+        new = pd.concat(parts, ignore_index=True).sort_values(["ts_us", "seq"], kind="stable")
+        new = new.drop_duplicates(subset=["h"], keep="first")
+        if best is not None:
+            new = new[new["h"] != best[2]]
+        if len(new):
+            last = new.iloc[-1]
+            cand = (int(last["ts_us"]), int(last["seq"]), int(last["h"]), float(last["x"]), float(last["y"]),
+                    float(last["z"]))
+            if best is None or (cand[0], cand[1]) > (best[0], best[1]):
+                best, changed = cand, True
     if best is not None:
         state.update(best)
     rows = [(match_id, object_id, best[0], best[1], best[3], best[4], best[5])] if changed else []
@@ -328,30 +331,36 @@ SEEN_HORIZON_US = 600_000_000  # payloads remembered for re-delivery checks: 10
 def feed_health_state(key, pdfs, state):
     """Running counts of one match's feed records, in arrival (seq) order."""
     match_id = key[0]
-    parts = [p[HEALTH_IN] for p in pdfs]
-    new = pd.concat(parts, ignore_index=True).sort_values("seq") if parts else pd.DataFrame(columns=HEALTH_IN)
+    parts = [p[HEALTH_IN] for p in pdfs if len(p)]
     if state.exists:
         total, invalid, redelivered, late, max_ts, seen_h, seen_ts = state.get
-        seen = dict(zip(seen_h, seen_ts))
+        seen = dict(zip(seen_h or [], seen_ts or []))
     else:
         total = invalid = redelivered = late = 0
         max_ts, seen = None, {}
-    for row in new.itertuples(index=False):
-        total += 1
-        if not bool(row.valid):
-            invalid += 1
-            continue
-        ts = int(row.ts_us)
-        if int(row.h) in seen:
-            redelivered += 1
-        else:
-            seen[int(row.h)] = ts
-        if max_ts is not None and ts < max_ts - LATE_US:
-            late += 1
-        max_ts = ts if max_ts is None else max(max_ts, ts)
+    if parts:
+        new = pd.concat(parts, ignore_index=True).sort_values("seq", kind="stable")
+        valid = new[new["valid"].fillna(False).astype(bool)]
+        total += len(new)
+        invalid += len(new) - len(valid)
+        if len(valid):
+            h = valid["h"].to_numpy(np.int64)
+            ts = valid["ts_us"].to_numpy(np.int64)
+            again = pd.Series(h).duplicated(keep="first").to_numpy() | np.isin(h, np.fromiter(seen, np.int64))
+            redelivered += int(again.sum())
+            # the largest event time among earlier valid records, carried in from the state
+            before = np.maximum.accumulate(ts)
+            before = np.concatenate([[np.iinfo(np.int64).min], before[:-1]])
+            if max_ts is not None:
+                before = np.maximum(before, max_ts)
+            has_before = np.arange(len(ts)) > 0 if max_ts is None else np.ones(len(ts), bool)
+            late += int((has_before & (ts < before - LATE_US)).sum())
+            firsts = ~again
+            seen.update(zip(h[firsts].tolist(), ts[firsts].tolist()))
+            max_ts = int(ts.max()) if max_ts is None else max(int(max_ts), int(ts.max()))
     if max_ts is not None:
-        seen = {h: t for h, t in seen.items() if t >= max_ts - SEEN_HORIZON_US}
+        seen = {k: t for k, t in seen.items() if t >= max_ts - SEEN_HORIZON_US}
     state.update((total, invalid, redelivered, late, max_ts, list(seen), list(seen.values())))
-    frame = pd.DataFrame([(match_id, total, invalid, redelivered, late)],
-                         columns=["match_id", "total", "invalid", "redelivered", "late"])
+    frame = pd.DataFrame({"match_id": pd.array([match_id], dtype="Int64"), "total": [total],
+                          "invalid": [invalid], "redelivered": [redelivered], "late": [late]})
     yield frame.astype({"total": "int64", "invalid": "int64", "redelivered": "int64", "late": "int64"})
