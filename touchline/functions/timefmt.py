@@ -47,7 +47,7 @@ def elapsed_seconds(new, old, subsecond_only: bool = False) -> Column:
     """Seconds from ``old`` to ``new``.
 
     With ``subsecond_only`` only the microsecond part of the elapsed time is
-    kept (modulo one second, always in [0, 1)), as the live worker computes it.
+    kept (modulo one second, always in [0, 1)), as legacy live records were computed.
     """
     n = F.col(new) if isinstance(new, str) else new
     o = F.col(old) if isinstance(old, str) else old

@@ -67,7 +67,7 @@ def kinematics(positions: DataFrame, subsecond_only: bool = False) -> DataFrame:
     """Full kinematics record per sample from the third sample of a track on.
 
     With ``subsecond_only`` the time step keeps only the sub-second part of the
-    elapsed time, as the live worker computes it.
+    elapsed time, matching legacy live kinematics records.
     """
     d = with_previous(positions, ["ts", "x", "y", "z"], depth=2).filter(F.col("prev2").isNotNull())
     now = _step(None, "prev1", subsecond_only)

@@ -32,7 +32,7 @@ def kinematics_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kinematics_legacy_dt(spark: SparkSession, root: str) -> DataFrame:
-    """Kinematics with the live worker's time step (sub-second part only)."""
+    """Kinematics with the legacy time step that keeps only the sub-second part of the elapsed time."""
     return kinematics(Archive(spark, root).positions, subsecond_only=True).select(*KINEMATICS_COLUMNS)
 
 
