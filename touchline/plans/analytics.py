@@ -95,7 +95,7 @@ def possession_share(spark: SparkSession, root: str) -> DataFrame:
 
 def heatmap_counts(spark: SparkSession, root: str) -> DataFrame:
     """Samples per 5 x 5 m cell per object and match."""
-    return an.heatmap_counts(Archive(spark, root).positions)
+    return an.heatmap_counts(Archive(spark, root).scan_positions)
 
 
 def team_shape(spark: SparkSession, root: str) -> DataFrame:

@@ -40,6 +40,12 @@ class Archive:
     def roster(self) -> DataFrame:
         return current_roster(self.table("roster_log"))
 
+    @cached_property
+    def scan_positions(self) -> DataFrame:
+        """Usable positions for single-pass queries: not persisted, so their
+        filters (a match, a sensor) are pushed into the archive scan."""
+        return archive_positions(self.samples, self.matches, zero_z=True, keep_pitch=True)
+
     @cached_property
     def positions(self) -> DataFrame:
         """Usable positions, null height read as 0, with the pitch size attached.

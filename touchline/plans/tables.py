@@ -32,13 +32,13 @@ def distinct_pitch(spark: SparkSession, root: str) -> DataFrame:
 def enrich_with_roster(spark: SparkSession, root: str) -> DataFrame:
     """Positions with the current roster's name, alias and type; unknown sensors dropped."""
     a = Archive(spark, root)
-    return a.positions.select(*POSITION_COLUMNS).join(a.roster, ["match_id", "object_id"], "inner").select(
+    return a.scan_positions.select(*POSITION_COLUMNS).join(a.roster, ["match_id", "object_id"], "inner").select(
         *POSITION_COLUMNS, "name", "alias", "object_type")
 
 
 def latest_position(spark: SparkSession, root: str) -> DataFrame:
     """Each track's sample with the largest (ts, seq)."""
-    p = Archive(spark, root).positions
+    p = Archive(spark, root).scan_positions
     last = F.max_by(F.struct("ts", "seq", "x", "y", "z"), F.struct("ts", "seq"))
     return (p.groupBy("match_id", "object_id").agg(last.alias("_l"))
             .select("match_id", "object_id", *[F.col("_l").getField(c).alias(c) for c in ["ts", "seq", "x", "y", "z"]]))
@@ -52,36 +52,37 @@ def head_per_object(spark: SparkSession, root: str, n: int = 2000) -> DataFrame:
 
 def preview_limit(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The n positions with the smallest (ts, seq): a top-k, merged from per-partition tops."""
-    return Archive(spark, root).positions.select(*POSITION_COLUMNS).orderBy("ts", "seq").limit(n)
+    return Archive(spark, root).scan_positions.select(*POSITION_COLUMNS).orderBy("ts", "seq").limit(n)
 
 
 def ball_semi_join(spark: SparkSession, root: str) -> DataFrame:
     """Position columns of objects the current roster calls a ball."""
-    return Archive(spark, root).balls.select(*POSITION_COLUMNS)
+    a = Archive(spark, root)
+    return asof.ball_samples(a.scan_positions, a.roster).select(*POSITION_COLUMNS)
 
 
 def match_positions(spark: SparkSession, root: str, match_ids=(19990001,)) -> DataFrame:
     """Positions of the chosen matches; the filter reaches the parquet scan."""
-    return filter_match(Archive(spark, root).positions, match_ids).select(*POSITION_COLUMNS)
+    return filter_match(Archive(spark, root).scan_positions, match_ids).select(*POSITION_COLUMNS)
 
 
 def object_samples(spark: SparkSession, root: str, ids=(200,), types=()) -> DataFrame:
     """Positions of chosen sensor ids or current-roster object types."""
     a = Archive(spark, root)
-    return filter_objects(a.positions.select(*POSITION_COLUMNS), a.roster, ids, types).select(*POSITION_COLUMNS)
+    return filter_objects(a.scan_positions.select(*POSITION_COLUMNS), a.roster, ids, types).select(*POSITION_COLUMNS)
 
 
 def ball_zone_flags(spark: SparkSession, root: str) -> DataFrame:
     """Six zone flags for every ball sample with the ball's roster name."""
     a = Archive(spark, root)
     names = a.roster.filter(F.col("object_type") == 0).select("match_id", "object_id", "name")
-    flagged = zones.add_zone_flags(a.positions.join(names, ["match_id", "object_id"], "inner"))
+    flagged = zones.add_zone_flags(a.scan_positions.join(names, ["match_id", "object_id"], "inner"))
     return flagged.select(*FLAG_OUTPUT, "name", *zones.FLAG_COLUMNS)
 
 
 def object_zone_flags(spark: SparkSession, root: str) -> DataFrame:
     """The six zone flags for every tracked object."""
-    return zones.add_zone_flags(Archive(spark, root).positions).select(*FLAG_OUTPUT, *zones.FLAG_COLUMNS)
+    return zones.add_zone_flags(Archive(spark, root).scan_positions).select(*FLAG_OUTPUT, *zones.FLAG_COLUMNS)
 
 
 def player_zone_events(spark: SparkSession, root: str) -> DataFrame:
