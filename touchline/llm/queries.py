@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.llm import jaccard_join, pieces
+from touchline.llm import fingerprints, jaccard_join, mixing, pieces, sharding
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -23,3 +24,19 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = pieces.encode_texts(_table(spark, root, "documents").select("doc_id", "text"), model)
     return pieces.decode_pieces(encoded.drop("text"), model)
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of 150% of all words takes, with sources weighing 5, 2, 1 in turn."""
+    return mixing.mix_sources(_table(spark, root, "documents"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 16 shards along a Hilbert curve, with equal row counts."""
+    return sharding.shard_documents(_table(spark, root, "documents"), 16).withColumns(
+        {"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """MinHash fingerprints of all documents, compared with an edited copy and with the next document."""
+    return fingerprints.fingerprint_edits(_table(spark, root, "documents"))
