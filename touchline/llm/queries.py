@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import fingerprints, jaccard_join, mixing, pieces, sharding
+from touchline.llm import embedding_index, fingerprints, jaccard_join, mixing, ngram_model, pieces, sharding, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -40,3 +40,30 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """MinHash fingerprints of all documents, compared with an edited copy and with the next document."""
     return fingerprints.fingerprint_edits(_table(spark, root, "documents"))
+
+
+def _fold(parts: int):
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.train_toxicity(documents, _table(spark, root, "labels").where(_fold(5) != 0))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a bigram model of six sevenths of them."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    model = ngram_model.train_ngrams(documents.where(_fold(7) != 2))
+    return ngram_model.score_texts(documents, model).select(
+        "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.98 or more within each label."""
+    return embedding_index.embedding_groups(_table(spark, root, "embeddings"))
