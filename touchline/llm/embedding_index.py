@@ -136,6 +136,8 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.98, sample_rows: int
     asked = queries.join(cuts, ["label", "list"]).withColumn("asked_block", deal("asked")).withColumn(
         "stored_block", every("stored"))
 
+    stored, asked = stored.toDF(*stored.columns), asked.toDF(*asked.columns)
+
     def compare(key: tuple, held: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         out = pd.DataFrame({"first_id": np.zeros(0, np.int64), "links": np.zeros(0, np.int64), "root": np.zeros(0, np.int64)})
         if held.empty or wanted.empty:

@@ -11,7 +11,7 @@ and nothing is taken of them. Rows that repeat a doc_id share one fate. An empty
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.storage import staged
@@ -73,6 +73,25 @@ def hash_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return goals.join(below, "key", "left").withColumn("below", F.coalesce("below", F.lit(0)))
 
 
+def _key_and_hash() -> list[Column]:
+    return [F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("key"),
+            F.xxhash64("doc_id").bitwiseAND((1 << HASH_BITS) - 1).alias("hash")]
+
+
+def _sized(texts: DataFrame) -> DataFrame:
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    return staged(texts.select("doc_id", "source", size.alias("size"), *_key_and_hash()), "sized-documents")
+
+
+def _plan(sized: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
+    """One row per source, written out so that its size decides how it is joined."""
+    return staged(hash_thresholds(sized, source_targets(sized, weights, share, most)), "mix-plan")
+
+
+def _times() -> Column:
+    return F.col("repeats") + (F.col("hash") < F.col("below")).cast("bigint")
+
+
 def mix_sources(texts: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
                 most: float = 2.0) -> DataFrame:
     """(doc_id, source, size, source_size, target, taken) for every row of ``texts`` (doc_id, text, source).
@@ -80,11 +99,14 @@ def mix_sources(texts: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     Sizes are words; ``taken`` counts a document's words once for each time that the mix repeats it.
     Sources weigh ``weights`` in turn, in code point order.
     """
-    sized = staged(texts.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
-        .withColumn("key", F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")))
-        .withColumn("hash", F.xxhash64("doc_id").bitwiseAND((1 << HASH_BITS) - 1)), "sized-documents")
-    plan = hash_thresholds(sized, source_targets(sized, weights, share, most))
-    times = F.col("repeats") + (F.col("hash") < F.col("below")).cast("bigint")
-    return sized.join(plan, "key").select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("size") * times).alias("taken"))
+    sized = _sized(texts)
+    return sized.join(_plan(sized, weights, share, most), "key").select(
+        "doc_id", "source", "size", "source_size", "target", (F.col("size") * _times()).alias("taken"))
+
+
+def mixed_rows(texts: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
+               most: float = 2.0) -> DataFrame:
+    """The mix itself: rows of ``texts`` as often as it takes them, with their own columns."""
+    plan = _plan(_sized(texts), weights, share, most)
+    rows = texts.select(F.struct(*(F.col(f"`{c}`") for c in texts.columns)).alias("row"), *_key_and_hash())
+    return rows.join(plan, "key").where(_times() > 0).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), _times()))).select("row.*")

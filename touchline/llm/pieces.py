@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from touchline.llm.textarrays import ragged_index, range_hashes, row_chunks, text_buffers
 
@@ -326,7 +327,7 @@ def encode_texts(texts: DataFrame, model_path: str, column: str = "text") -> Dat
                 part = batch.slice(low, high - low)
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], lists], [*kept, "piece_ids"])
 
-    schema = rows.drop("_piece_text").schema.add("piece_ids", "array<int>")
+    schema = rows.drop("_piece_text").schema.add("piece_ids", ArrayType(IntegerType()))
     return rows.mapInArrow(encode, schema)
 
 

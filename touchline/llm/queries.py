@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import embedding_index, fingerprints, jaccard_join, mixing, ngram_model, pieces, sharding, toxicity
+from touchline.llm import embedding_index, fingerprints, jaccard_join, mixing, ngram_model, pieces, secret_scan, sharding, storage, toxicity
+from touchline.llm import token_files as tokens
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -67,3 +68,17 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.98 or more within each label."""
     return embedding_index.embedding_groups(_table(spark, root, "embeddings"))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to Huffman-coded files, and read positions and checksums back."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = storage.shared_path(spark, "token-files")
+    tokens.write_token_files(_table(spark, root, "documents"), tokenizer, folder)
+    return tokens.read_token_files(spark, folder).drop("ids").join(tokens.token_starts(spark, folder), "doc_id").select(
+        "doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds secrets."""
+    return secret_scan.scan_texts(_table(spark, root, "documents").select("doc_id", "text")).drop("text")

@@ -154,14 +154,14 @@ def train_toxicity(texts: DataFrame, labels: DataFrame, per_class: int = 4000, f
     return ToxicityModel(model.keys, weights * ratio, intercept + prior - float(np.log(sizes[1] / sizes[0])))
 
 
-def score_toxicity(texts: DataFrame, model: ToxicityModel, column: str = "text") -> DataFrame:
-    """Add ``toxicity`` (0 to 1) to every row."""
-    kept = [c for c in texts.columns if c.lower() != "toxicity"]
+def score_toxicity(texts: DataFrame, model: ToxicityModel, column: str = "text", name: str = "toxicity") -> DataFrame:
+    """Add ``name`` (0 to 1) to every row."""
+    kept = [c for c in texts.columns if c.lower() != name]
     rows = texts.select(*(F.col(f"`{c}`") for c in kept), F.col(column).cast("string").alias("_scored"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = model.scores(batch.column(batch.num_columns - 1))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], [*kept, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], [*kept, name])
 
-    return rows.mapInArrow(score, rows.drop("_scored").schema.add("toxicity", "double"))
+    return rows.mapInArrow(score, rows.drop("_scored").schema.add(name, "double"))
