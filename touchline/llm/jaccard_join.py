@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
-from touchline.llm.storage import staged
+from touchline.llm.storage import id_list, staged
 from touchline.llm.textarrays import mix, shingle_sets
 
 SKETCH_BITS = 20
@@ -114,13 +114,17 @@ def ngram_sets(texts: DataFrame, width: int) -> DataFrame:
     return _columns(texts).mapInArrow(sets, "doc_id bigint, grams array<bigint>")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the threshold."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("right"))
+def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets reach the threshold. Only texts that occur in a pair are read again."""
+    pairs = id_list(pairs, "compared-pairs")
+    wanted = id_list(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "compared-ids")
+    sets = staged(ngram_sets(texts.join(wanted, "doc_id", "left_semi"), width), "ngram-sets")
+    left = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("left")).join(pairs, "a")
+    right = sets.join(id_list(pairs.select(F.col("b").alias("doc_id")), "compared-with"), "doc_id", "left_semi").select(
+        F.col("doc_id").alias("b"), F.col("grams").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(right, "b").join(left, "a")
-            .where(both * (100 + percent) >= percent * (F.size("left") + F.size("right"))).select("a", "b"))
+    return left.join(right, "b").where(
+        both * (100 + percent) >= percent * (F.size("left") + F.size("right"))).select("a", "b")
 
 
 def _within_bounds(percent: int):
@@ -136,8 +140,11 @@ def jaccard_groups(texts: DataFrame, width: int = 5, percent: int = 80) -> DataF
     the smallest doc_id reachable by links.
     """
     signed = staged(ngram_prefixes(texts, width, percent, common_ngram_levels(texts, width)), "ngram-prefixes")
-    copies = signed.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("first_id"))
-    firsts = signed.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    copies = signed.where("size > 0").groupBy("digest", "size").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("members"))
+    repeats = id_list(signed.where("size > 0").join(copies.where("members > 1"), ["digest", "size"])
+                      .where("doc_id <> first_id").select("doc_id"), "repeated-sets")
+    firsts = signed.where("size > 0").join(repeats, "doc_id", "left_anti")
 
     # One row per set and column; columns with a single member make no pair.
     columns = firsts.select("doc_id", "size", F.posexplode("prefix").alias("position", "gram"))
@@ -155,12 +162,11 @@ def jaccard_groups(texts: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select("gram", "doc_id", "size", "position", F.col("other.doc_id").alias("other_id"),
                 F.col("other.size").alias("other_size"), F.col("other.position").alias("other_position")),
         "shared-ngrams")
-    sets = staged(ngram_sets(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), width)
-                  .dropDuplicates(["doc_id"]), "ngram-sets")
-
-    near = shared.where(_within_bounds(percent)).select(
-        F.greatest("doc_id", "other_id").alias("a"), F.least("doc_id", "other_id").alias("b")).distinct()
-    known = connected_components(_links(near, sets, percent))
+    # The member that a document meets in most columns; pairs that this misses are found below.
+    near = (shared.where(_within_bounds(percent)).groupBy("doc_id", "other_id").agg(F.count("*").alias("columns"))
+            .groupBy("doc_id").agg(F.max_by("other_id", F.struct("columns", -F.col("other_id"))).alias("other_id"))
+            .select(F.col("doc_id").alias("a"), F.col("other_id").alias("b")))
+    known = staged(connected_components(_links(near, texts, width, percent)), "near-groups")
 
     # Members of one column that are still in different components.
     placed = shared.select("gram", "doc_id", "size", "position").join(
@@ -183,10 +189,11 @@ def jaccard_groups(texts: DataFrame, width: int = 5, percent: int = 80) -> DataF
     tail = F.greatest(*(F.floor(F.col(c) * percent / 100) + 1 for c in ("size", "other_size")))
     far = overlap.where(F.col("possible")).where(
         (F.col("shared") + tail) * (100 + percent) >= percent * (F.col("size") + F.col("other_size"))).select("a", "b")
-    links = known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links(far, sets, percent))
+    links = known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
+        _links(far, texts, width, percent))
     groups = connected_components(links)
 
-    return (signed.join(copies, ["digest", "size"], "left")
+    return (signed.join(copies.drop("members"), ["digest", "size"], "left")
             .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
                     F.coalesce("component", "first_id", "doc_id").alias("component_id")))

@@ -24,12 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from touchline.llm.textarrays import ragged_index, range_hashes, row_chunks, text_buffers
+from touchline.llm.textarrays import Memo, ragged_index, range_hashes, row_chunks, text_buffers
 
 SPACE = 0x2581
 _UNKNOWN = 1 << 24
 _NEVER = 1 << 40
-MEMO_WORDS = 1_000_000
 
 
 def _points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -60,16 +59,6 @@ class SortedKeys:
         return found
 
 
-@dataclass
-class Memo:
-    """Words that this process has encoded: sorted keys, and where their pieces lie."""
-
-    keys: np.ndarray = field(default_factory=lambda: np.zeros(1, np.uint64))
-    first: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
-    counts: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
-    pieces: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-
-
 @dataclass
 class PieceModel:
     """The lookup tables of one model file; their size depends on the vocabulary alone."""
@@ -249,39 +238,30 @@ class PieceModel:
         ends = np.append(starts[1:], len(points))
         keys = range_hashes(points.astype(np.uint64) + np.uint64(1), starts, ends)
         keys, one, of = np.unique(keys, return_index=True, return_inverse=True)
-        first, counts = self._encode_distinct(points, keys, starts[one], (ends - starts)[one])
-        ids = self.memo.pieces[ragged_index(first[of], counts[of])]
+        words, lengths = starts[one], (ends - starts)[one]
+
+        def encode_new(new: np.ndarray) -> tuple:
+            order, sizes, ids = self._encode_new(points, words[new], lengths[new])
+            return new[order], sizes, ids
+
+        first, counts = self.memo.runs(keys, encode_new)
+        ids = self.memo.ids[ragged_index(first[of], counts[of])].astype(np.int64)
         per_word = np.concatenate([[0], np.cumsum(counts[of])])
         totals = per_word[np.searchsorted(starts, chars)]
         return self._with_bytes(ids, totals)
 
-    def _encode_distinct(self, points: np.ndarray, keys: np.ndarray, starts: np.ndarray,
-                         lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each word's pieces begin in the memo, and how many they are. Only words new to it are encoded."""
-        if len(self.memo.keys) > MEMO_WORDS:
-            self.memo = Memo()
-        memo = self.memo
-        at = np.searchsorted(memo.keys, keys)
-        known = memo.keys[np.minimum(at, len(memo.keys) - 1)] == keys
-        first, counts = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
-        first[known], counts[known] = memo.first[at[known]], memo.counts[at[known]]
-        new = np.flatnonzero(~known)
-        if not len(new):
-            return first, counts
-        by_length = new[np.argsort(lengths[new], kind="stable")]
-        parts = []
+    def _encode_new(self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple:
+        """The words in order of their length, with their numbers of pieces and all pieces."""
+        by_length = np.argsort(lengths, kind="stable")
+        counts, parts = [], []
         edges = np.flatnonzero(np.diff(lengths[by_length], prepend=-1, append=-1))
         for low, high in zip(edges[:-1], edges[1:]):
             for some in range(low, high, 1 << 16):
                 words = by_length[some:min(high, some + (1 << 16))]
-                ids, counts[words] = self.encode_words(points, starts[words], int(lengths[words[0]]))
+                ids, n = self.encode_words(points, starts[words], int(lengths[words[0]]))
                 parts.append(ids)
-        first[by_length] = len(memo.pieces) + np.cumsum(counts[by_length]) - counts[by_length]
-        merged = np.concatenate([memo.keys, keys[new]])
-        order = np.argsort(merged, kind="stable")
-        self.memo = Memo(merged[order], np.concatenate([memo.first, first[new]])[order],
-                         np.concatenate([memo.counts, counts[new]])[order], np.concatenate([memo.pieces, *parts]))
-        return first, counts
+                counts.append(n)
+        return by_length, np.concatenate(counts), np.concatenate(parts)
 
     def _with_bytes(self, ids: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         odd = ids >= _UNKNOWN

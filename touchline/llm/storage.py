@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.session import checkpoint_root
 
@@ -19,3 +20,12 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     path = shared_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+BROADCAST_IDS = 2_000_000
+
+
+def id_list(ids: DataFrame, purpose: str) -> DataFrame:
+    """Distinct ids, written out and counted: broadcast up to 16 MB of them, joined by a shuffle beyond."""
+    ids = staged(ids.distinct(), purpose)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids

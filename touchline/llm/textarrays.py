@@ -6,7 +6,8 @@ Words are runs of bytes other than space and 0x09-0x0D; A-Z count as a-z. Equal
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -118,3 +119,37 @@ def ragged_index(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(total)
+
+
+@dataclass
+class Memo:
+    """Ids of the words that this process has encoded: sorted word keys, and where their ids lie."""
+
+    keys: np.ndarray = field(default_factory=lambda: np.zeros(1, np.uint64))
+    first: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+    counts: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+    ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
+    limit: int = 500_000
+
+    def runs(self, keys: np.ndarray, encode: Callable[[np.ndarray], tuple]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each distinct key begin, and how many they are.
+
+        ``encode`` gets the indexes of new keys and returns them in an order of its own, with their counts and ids.
+        """
+        if len(self.keys) > self.limit:
+            self.__init__(limit=self.limit)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = self.keys[at] == keys
+        first, counts = np.where(known, self.first[at], 0), np.where(known, self.counts[at], 0)
+        new = np.flatnonzero(~known)
+        if len(new):
+            new, sizes, ids = encode(new)
+            counts[new] = sizes
+            first[new] = len(self.ids) + np.cumsum(sizes) - sizes
+            merged = np.concatenate([self.keys, keys[new]])
+            order = np.argsort(merged, kind="stable")
+            self.keys = merged[order]
+            self.first = np.concatenate([self.first, first[new]])[order]
+            self.counts = np.concatenate([self.counts, counts[new]])[order]
+            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        return first, counts

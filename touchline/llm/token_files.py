@@ -13,9 +13,11 @@ empty table makes files without blocks.
 from __future__ import annotations
 
 import heapq
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.ordering import running_totals
 from touchline.llm.storage import staged
-from touchline.llm.textarrays import ragged_index, range_hashes, row_chunks, text_buffers
+from touchline.llm.textarrays import Memo, ragged_index, range_hashes, row_chunks, text_buffers
 
 LONGEST = 16
 EVERY = 512
@@ -32,36 +34,56 @@ EVERY = 512
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path)
+    return Tokenizer.from_file(path), Memo()
+
+
+def _visible(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a visible character begins, and where one ends; two-byte characters above U+00BF are visible."""
+    plain = (data > 32) & (data < 127)
+    lead = (data >= 0xC3) & (data < 0xE0)
+    ends = plain.copy()
+    ends[1:] |= lead[:-1]
+    return plain | lead, ends
 
 
 def _encode(path: str, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all rows, each followed by ``end_id``, and their number per row.
 
-    Byte-level BPE splits texts before a single space between visible ASCII characters, so the pieces between such spaces
-    are encoded once each.
+    Byte-level BPE splits texts before a single space between visible characters, so the pieces between
+    such spaces are encoded once each.
     """
-    visible = np.zeros(len(data) + 2, bool)
-    visible[1:-1] = (data > 32) & (data < 127)
-    cut = (data == 32) & visible[:-2] & visible[2:]
+    begins, finishes = _visible(data)
+    cut = data == 32
+    cut[:1] = False
+    cut[1:] &= finishes[:-1]
+    cut[:-1] &= begins[1:]
+    cut[-1:] = False
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     starts = np.flatnonzero(cut)
     ends = np.append(starts[1:], len(data)) if len(starts) else starts
     keys = range_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends)
-    _, one, of = np.unique(keys, return_index=True, return_inverse=True)
+    keys, one, of = np.unique(keys, return_index=True, return_inverse=True)
     raw = data.tobytes()
-    pieces = [raw[a:b].decode("utf-8") for a, b in zip(starts[one].tolist(), ends[one].tolist())]
-    encoded = [e.ids for e in _tokenizer(path).encode_batch_fast(pieces, add_special_tokens=False)]
-    counts = np.array([len(e) for e in encoded], np.int64)
-    pool = np.fromiter((i for e in encoded for i in e), np.int32, int(counts.sum()))
+    tokenizer, memo = _tokenizer(path)
+
+    def encode_new(new: np.ndarray) -> tuple:
+        counts, ids = [], []
+        for k in range(0, len(new), 10_000):
+            some = one[new[k:k + 10_000]]
+            pieces = [raw[a:b].decode("utf-8") for a, b in zip(starts[some].tolist(), ends[some].tolist())]
+            found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            counts += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+        return new, np.array(counts, np.int64), np.concatenate(ids)
+
+    first, counts = memo.runs(keys, encode_new)
     rows = np.searchsorted(starts, offsets)
-    per_piece = np.concatenate([[0], np.cumsum(counts[of])])
-    sizes = np.diff(per_piece[rows]) + 1
+    sizes = np.diff(np.concatenate([[0], np.cumsum(counts[of])])[rows]) + 1
     ids = np.full(int(sizes.sum()), end_id, np.int32)
-    first = np.cumsum(sizes) - sizes
-    ids[ragged_index(first, sizes - 1)] = pool[ragged_index((np.cumsum(counts) - counts)[of], counts[of])]
+    ids[ragged_index(np.cumsum(sizes) - sizes, sizes - 1)] = memo.ids[ragged_index(first[of], counts[of])]
     return ids, sizes
 
 
@@ -154,7 +176,7 @@ def write_token_files(texts: DataFrame, tokenizer_path: str, folder: str, end_id
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffers(batch.column(1))
-            for low, high in row_chunks(offsets, 1 << 23):
+            for low, high in row_chunks(offsets, 1 << 22):
                 ids, sizes = _encode(tokenizer_path, data[offsets[low]:offsets[high]],
                                      offsets[low:high + 1] - offsets[low], end_id)
                 small = ids.astype(np.uint32).view(np.uint16)[::2] if ids.max(initial=0) < 1 << 16 else ids
@@ -192,8 +214,8 @@ def write_token_files(texts: DataFrame, tokenizer_path: str, folder: str, end_id
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, batch.num_rows, 1000):
-                part = batch.slice(low, 1000)
+            for low in range(0, batch.num_rows, 500):
+                part = batch.slice(low, 500)
                 blocks = code.encode(*unpack(part))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array([b for b, _ in blocks], pa.binary()),
@@ -212,8 +234,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, batch.num_rows, 1000):
-                part = batch.slice(low, 1000)
+            for low in range(0, batch.num_rows, 500):
+                part = batch.slice(low, 500)
                 marks, runs = _lists(part.column("marks"))
                 sizes = np.asarray(part.column("n_tokens"))
                 ids = code.decode(part.column("bits").to_pylist(), np.split(marks, np.cumsum(runs)[:-1]), sizes)
