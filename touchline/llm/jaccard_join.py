@@ -2,9 +2,9 @@
 
 The join is a sparse product of the document by n-gram incidence matrix with itself. Columns are
 ordered from rare to common, so two sets over the threshold must meet in the first few columns of
-each row (their prefix); only those columns are multiplied, block by block of n-grams. Overlaps are
-summed per pair, and pairs that cannot reach the bound their sizes set are dropped before the rest
-are counted on whole sets.
+each row (their prefix); only those columns are multiplied, block by block of n-grams. Pairs whose
+remaining columns cannot bring the overlap to the bound that their sizes set are dropped, and the
+overlaps of the rest are counted on whole sets.
 
 Copies and near copies may make up much of the input, so no column yields all its pairs. Each member
 of a column is first compared with one member of similar size. Members that are linked by then need
@@ -179,16 +179,11 @@ def jaccard_groups(texts: DataFrame, width: int = 5, percent: int = 80) -> DataF
     others = open_columns.where("component <> main").select(
         "gram", F.col("doc_id").alias("other_id"), F.col("size").alias("other_size"),
         F.col("position").alias("other_position"), F.col("component").alias("other_component"))
-    overlap = (open_columns.join(others, "gram")
-               .where("component <> other_component and (component = main or doc_id < other_id)")
-               .where(_within_bounds(percent) | (F.least("position", "other_position") > 0))
-               .where(F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
-               .groupBy(F.greatest("doc_id", "other_id").alias("a"), F.least("doc_id", "other_id").alias("b"))
-               .agg(F.count("*").alias("shared"), F.max("size").alias("size"), F.max("other_size").alias("other_size"),
-                    F.max(_within_bounds(percent)).alias("possible")))
-    tail = F.greatest(*(F.floor(F.col(c) * percent / 100) + 1 for c in ("size", "other_size")))
-    far = overlap.where(F.col("possible")).where(
-        (F.col("shared") + tail) * (100 + percent) >= percent * (F.col("size") + F.col("other_size"))).select("a", "b")
+    # A pair over the threshold is within the bounds in the first column that it shares.
+    far = (open_columns.join(others, "gram")
+           .where("component <> other_component and (component = main or doc_id < other_id)")
+           .where(_within_bounds(percent))
+           .select(F.greatest("doc_id", "other_id").alias("a"), F.least("doc_id", "other_id").alias("b")).distinct())
     links = known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
         _links(far, texts, width, percent))
     groups = connected_components(links)
