@@ -214,11 +214,9 @@ def team_shape(players: DataFrame) -> DataFrame:
     x, y = F.col("_p").getField("x"), F.col("_p").getField("y")
     agg = last.groupBy("match_id", "object_type", "second_start").agg(
         F.count(F.lit(1)).alias("players"), F.avg(x).alias("cx"), F.avg(y).alias("cy"),
-        F.avg(x * x + y * y).alias("_m2"))
-    spread = F.sqrt(F.greatest(F.col("_m2") - F.col("cx") * F.col("cx") - F.col("cy") * F.col("cy"),
-                               F.lit(0.0)))
+        F.sqrt(F.var_pop(x) + F.var_pop(y)).alias("spread"))
     return agg.select("match_id", F.col("object_type").alias("team"), "second_start", "players",
-                      "cx", "cy", spread.alias("spread"))
+                      "cx", "cy", "spread")
 
 
 def pass_network(changes: DataFrame, roster: DataFrame) -> DataFrame:

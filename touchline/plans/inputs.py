@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.asof import ball_player_asof, ball_samples, nearest_player, players_near_ball
@@ -50,15 +49,10 @@ class Archive:
     def positions(self) -> DataFrame:
         """Usable positions, null height read as 0, with the pitch size attached.
 
-        Persisted (memory, spilling to disk): every job reads positions in
-        several branches (tracks and their chunk carry-ins, as-of probes and
-        samples), which would otherwise each rescan and reshuffle the archive.
-        The cached partitions keep their (match, object, chunk) hash
-        partitioning, so the track windows need no further exchange. A lost
-        executor's blocks are recomputed from lineage.
+        Not persisted: a cache would outlive the query and hide files that arrive later.
+        Branches of one query that need the same exchange share it.
         """
-        p = archive_positions(self.samples, self.matches, zero_z=True, keep_pitch=True)
-        return p.persist(StorageLevel.MEMORY_AND_DISK)
+        return archive_positions(self.samples, self.matches, zero_z=True, keep_pitch=True)
 
     @cached_property
     def balls(self) -> DataFrame:
@@ -73,6 +67,5 @@ class Archive:
 
     @cached_property
     def nearest(self) -> DataFrame:
-        """Nearest-player records, persisted: one row per ball sample with a holder,
-        read by several branches of every possession job."""
-        return nearest_player(self.near()).persist(StorageLevel.MEMORY_AND_DISK)
+        """Nearest-player records: one row per ball sample with a holder."""
+        return nearest_player(self.near())

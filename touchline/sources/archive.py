@@ -77,6 +77,10 @@ def read_property_files(spark: SparkSession, glob: str) -> DataFrame:
 PROPERTY_PREFIX = "TrackMeta.match."
 
 
+def _trimmed(text: Column) -> Column:
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def property_value(body: Column, key: str) -> Column:
     """Value of the first non-comment line ``<prefix><key> = value`` of a property text.
 
@@ -87,9 +91,9 @@ def property_value(body: Column, key: str) -> Column:
     lines = F.split(text, r"\r?\n")
     full_key = PROPERTY_PREFIX + key
     hits = F.filter(lines, lambda l: (~l.startswith("#")) & (F.instr(l, "=") > 0)
-                    & (F.trim(F.substring_index(l, "=", 1)) == F.lit(full_key)))
+                    & (_trimmed(F.substring_index(l, "=", 1)) == F.lit(full_key)))
     first = F.get(hits, 0)
-    raw = F.trim(F.substr(first, F.instr(first, "=") + F.lit(1)))
+    raw = _trimmed(F.substr(first, F.instr(first, "=") + F.lit(1)))
     return F.regexp_replace(raw, r'^"(.*)"$', "$1")
 
 
@@ -168,6 +172,16 @@ def archive_ingest(samples: DataFrame, matches: DataFrame) -> DataFrame:
         "match_id", "object_id", "ts", "seq", "x", "y", "z")
 
 
+def append_positions(positions: DataFrame, path: str, keys: list[str]) -> None:
+    """Add the positions whose keys a table partitioned by match does not hold yet."""
+    spark = positions.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        held = spark.read.schema(positions.schema).parquet(path).select(*keys)
+        positions = positions.join(held, keys, "left_anti")
+    positions.write.mode("append").partitionBy("match_id").parquet(path)
+
+
 def write_positions(positions: DataFrame, path: str) -> None:
     """Write positions partitioned by match; a rerun replaces the same partitions."""
     (positions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
