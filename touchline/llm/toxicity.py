@@ -77,18 +77,22 @@ class ToxicityModel:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic regression, by accelerated gradient steps."""
+    """Weights and intercept of a logistic regression, by accelerated gradient steps.
+
+    Every vector has the matrix's own type: numpy would copy the whole matrix in each product otherwise.
+    """
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    ridge = np.full(x.shape[1], penalty)
+    y = y.astype(x.dtype)
+    ridge = np.full(x.shape[1], penalty, x.dtype)
     ridge[-1] = 0
-    direction = np.ones(x.shape[1])
+    direction = np.ones(x.shape[1], x.dtype)
     for _ in range(15):  # the largest eigenvalue bounds the step
         direction = x.T @ (x @ direction)
         direction /= np.linalg.norm(direction)
-    rate = 1 / (0.25 * np.linalg.norm(x @ direction) ** 2 / len(x) * 1.05 + penalty)
-    weights = ahead = np.zeros(x.shape[1])
+    rate = float(1 / (0.25 * np.linalg.norm(x @ direction) ** 2 / len(x) * 1.05 + penalty))
+    weights = ahead = np.zeros(x.shape[1], x.dtype)
     for step in range(steps):
-        error = 1 / (1 + np.exp(-np.clip(x @ ahead, -500, 500))) - y
+        error = 1 / (1 + np.exp(-np.clip(x @ ahead, -80, 80))) - y
         after = ahead - rate * (x.T @ error / len(x) + ridge * ahead)
         ahead = after + step / (step + 3) * (after - weights)
         weights = after
