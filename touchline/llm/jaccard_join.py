@@ -3,12 +3,14 @@
 The join is a sparse product of the document by n-gram incidence matrix with itself. Columns are
 ordered from rare to common, so two sets over the threshold must meet in the first few columns of
 each row (their prefix); only those columns are multiplied, block by block of n-grams. Pairs whose
-remaining columns cannot bring the overlap to the bound that their sizes set are dropped, and the
-overlaps of the rest are counted on whole sets.
+remaining columns cannot bring the overlap to the bound that their sizes set are dropped, as are pairs
+whose parity bits differ in more places than the bound leaves n-grams to differ. The overlaps of the
+rest are counted on whole sets.
 
 Copies and near copies may make up much of the input, so no column yields all its pairs. Each member
-of a column is first compared with one member of similar size. Members that are linked by then need
-no further comparison; only members of different components are paired.
+of a column is first compared with one member of similar size, then with the 16 members before it in
+order of size. Members that are linked by then need no further comparison; only members of different
+components are paired.
 
 Defined cases: null and empty texts, and texts without words, have no n-grams and stay alone. A text
 with fewer words than the n-gram is one n-gram. Repeated rows are one set. Other columns are ignored.
@@ -28,6 +30,9 @@ from touchline.llm.storage import id_list, staged
 from touchline.llm.textarrays import mix, shingle_sets
 
 SKETCH_BITS = 20
+PARITY_BITS = 256
+NEIGHBOURS = 16
+_MEMBER = ("doc_id", "size", "position", "component", "parity")
 _SLICES = 64
 
 
@@ -77,11 +82,15 @@ def common_ngram_levels(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def ngram_prefixes(texts: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """(doc_id, size, digest, prefix): set size, a hash of the whole set, and its rarest n-grams in global order."""
+    """(doc_id, size, digest, parity, prefix) of each text.
+
+    These are the set's size, a hash of it, whether the n-grams of each of 256 hash classes are odd in number,
+    and its rarest n-grams in global order.
+    """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, firsts = [], [], []
+            sizes, digests, parities, firsts = [], [], [], []
             for grams in shingle_sets(batch.column(1), width):
                 n = len(grams)
                 keep = n - (percent * n + 99) // 100 + 1 if n else 0
@@ -90,14 +99,17 @@ def ngram_prefixes(texts: DataFrame, width: int, percent: int, levels: np.ndarra
                 sizes.append(n)
                 digests.append(int(mix(mix(grams).sum(dtype=np.uint64, keepdims=True)
                                        + np.bitwise_xor.reduce(grams, keepdims=True))[0].astype(np.int64)))
+                odd = np.bincount((grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+                parities.append(np.packbits(odd.astype(bool)).view(np.int64).tolist())
                 firsts.append(grams[order].astype(np.int64))
             lengths = np.cumsum([0, *map(len, firsts)]).astype(np.int32)
             values = np.concatenate(firsts) if firsts else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(lengths), pa.array(values))], ["doc_id", "size", "digest", "prefix"])
+                 pa.array(parities, pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(lengths), pa.array(values))],
+                ["doc_id", "size", "digest", "parity", "prefix"])
 
-    return _columns(texts).mapInArrow(prefixes, "doc_id bigint, size bigint, digest bigint, prefix array<bigint>")
+    return _columns(texts).mapInArrow(prefixes, "doc_id bigint, size bigint, digest bigint, parity array<bigint>, prefix array<bigint>")
 
 
 def ngram_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -133,6 +145,43 @@ def _within_bounds(percent: int):
     return rest * (100 + percent) >= percent * (F.col("size") + F.col("other_size"))
 
 
+def _few_differences(percent: int):
+    """Whether the parity bits allow the threshold: each differing bit stands for an n-gram of one set only."""
+    bits = sum(F.bit_count(F.get("parity", F.lit(k)).bitwiseXOR(F.get("other_parity", F.lit(k))))
+               for k in range(PARITY_BITS // 64))
+    return bits * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+
+
+def _open_columns(shared: DataFrame, groups: DataFrame, parities: DataFrame) -> DataFrame:
+    """The columns whose members still lie in different components, with each column's largest component."""
+    placed = shared.select("gram", "doc_id", "size", "position").join(
+        groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    main = (placed.groupBy("gram", "component").agg(F.count("*").alias("members"))
+            .groupBy("gram").agg(F.max_by("component", F.struct("members", "component")).alias("main"),
+                                 F.count("*").alias("components")).where("components > 1").drop("components"))
+    return placed.join(main, "gram").join(parities, "doc_id")
+
+
+def _neighbour_pairs(columns: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each member with the members next to it in size, if they may reach the threshold."""
+    before = Window.partitionBy("gram").orderBy("size", "doc_id").rowsBetween(-NEIGHBOURS, -1)
+    others = F.collect_list(F.struct(*(F.col(c).alias(f"other_{c}") for c in _MEMBER))).over(before)
+    return (columns.withColumn("others", others).select(*_MEMBER, F.inline("others"))
+            .where("component <> other_component").where(_within_bounds(percent)).where(_few_differences(percent))
+            .select(F.greatest("doc_id", "other_doc_id").alias("a"), F.least("doc_id", "other_doc_id").alias("b")))
+
+
+def _remaining_pairs(columns: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of one column that may reach the threshold and lie in different components."""
+    others = columns.where("component <> main").select("gram", *(F.col(c).alias(f"other_{c}") for c in _MEMBER))
+    # A pair over the threshold is within the bounds in the first column that it shares.
+    return (columns.join(others, "gram")
+            .where("component <> other_component and (component = main or doc_id < other_doc_id)")
+            .where(_within_bounds(percent)).where(_few_differences(percent))
+            .select(F.greatest("doc_id", "other_doc_id").alias("a"), F.least("doc_id", "other_doc_id").alias("b")))
+
+
 def jaccard_groups(texts: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``texts`` (doc_id, text).
 
@@ -166,27 +215,15 @@ def jaccard_groups(texts: DataFrame, width: int = 5, percent: int = 80) -> DataF
     near = (shared.where(_within_bounds(percent)).groupBy("doc_id", "other_id").agg(F.count("*").alias("columns"))
             .groupBy("doc_id").agg(F.max_by("other_id", F.struct("columns", -F.col("other_id"))).alias("other_id"))
             .select(F.col("doc_id").alias("a"), F.col("other_id").alias("b")))
-    known = staged(connected_components(_links(near, texts, width, percent)), "near-groups")
-
-    # Members of one column that are still in different components.
-    placed = shared.select("gram", "doc_id", "size", "position").join(
-        known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    main = (placed.groupBy("gram", "component").agg(F.count("*").alias("members"))
-            .groupBy("gram").agg(F.max_by("component", F.struct("members", "component")).alias("main"),
-                                 F.count("*").alias("components")).where("components > 1").drop("components"))
-    open_columns = placed.join(main, "gram")
-    others = open_columns.where("component <> main").select(
-        "gram", F.col("doc_id").alias("other_id"), F.col("size").alias("other_size"),
-        F.col("position").alias("other_position"), F.col("component").alias("other_component"))
-    # A pair over the threshold is within the bounds in the first column that it shares.
-    far = (open_columns.join(others, "gram")
-           .where("component <> other_component and (component = main or doc_id < other_id)")
-           .where(_within_bounds(percent))
-           .select(F.greatest("doc_id", "other_id").alias("a"), F.least("doc_id", "other_id").alias("b")).distinct())
-    links = known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
-        _links(far, texts, width, percent))
-    groups = connected_components(links)
+    groups = staged(connected_components(_links(near, texts, width, percent)), "near-groups")
+
+    # Neighbours join most copies that are left, so that few members meet all others of their columns.
+    parities = signed.select("doc_id", "parity").dropDuplicates(["doc_id"])
+    for find_pairs in (_neighbour_pairs, _remaining_pairs):
+        pairs = find_pairs(_open_columns(shared, groups, parities), percent)
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
+            _links(pairs, texts, width, percent))
+        groups = staged(connected_components(links), "groups")
 
     return (signed.join(copies.drop("members"), ["digest", "size"], "left")
             .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
