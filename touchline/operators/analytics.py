@@ -220,11 +220,11 @@ def team_shape(players: DataFrame) -> DataFrame:
 
 
 def pass_network(changes: DataFrame, roster: DataFrame) -> DataFrame:
-    """Possession passing between teammates: consecutive changes within one team."""
+    """Possession passing between teammates: consecutive changes, in batch order, within one team."""
     r = roster.select("match_id", "object_id", "object_type")
-    c = (changes.select("match_id", "object_id", "ts", "batch_id")
-         .join(r, ["match_id", "object_id"], "left").withColumn(CHUNK, time_chunk("ts")))
-    d = with_previous(c, ["object_id", "object_type"], keys=["match_id"], order=["ts", "batch_id"])
+    c = (changes.select("match_id", "object_id", "batch_start", "batch_id")
+         .join(r, ["match_id", "object_id"], "left").withColumn(CHUNK, time_chunk("batch_start", 3600)))
+    d = with_previous(c, ["object_id", "object_type"], keys=["match_id"], order=["batch_start", "batch_id"])
     prev = F.col("prev1")
     is_pass = (prev.getField("object_type") == F.col("object_type")) & F.col("object_type").isin(1, 2)
     return (d.filter(F.coalesce(is_pass, F.lit(False)))

@@ -47,8 +47,8 @@ def pagerank(nodes: list[int], edges: list[tuple[int, int, float]], damping: flo
         change = np.abs(new - score).max()
         score = new
         if change < tolerance:
-            break
-    return {n: float(score[index[n]]) for n in nodes}
+            return {n: float(score[index[n]]) for n in nodes}
+    raise ArithmeticError(f"scores of {size} players still change after {MAX_ITERATIONS} iterations")
 
 
 def _rank_group(pdf: pd.DataFrame) -> pd.DataFrame:

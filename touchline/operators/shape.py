@@ -10,26 +10,26 @@ from pyspark.sql.window import Window
 
 LINES = 3          # defence, midfield, attack
 CLUSTERS = 3
-MIN_SAMPLES = 25   # players seen for less than a second are left out
 
 
 def average_positions(players: DataFrame) -> DataFrame:
     """Mean x-y per (match, team, player), mirrored so each team attacks towards +x."""
     avg = (players.groupBy("match_id", "object_type", "object_id")
-           .agg(F.avg("x").alias("ax"), F.avg("y").alias("ay"), F.count(F.lit(1)).alias("n"))
-           .filter(F.col("n") >= MIN_SAMPLES))
+           .agg(F.avg("x").alias("ax"), F.avg("y").alias("ay")))
     team = Window.partitionBy("match_id", "object_type")
     sign = F.when(F.avg("ax").over(team) > 0, F.lit(-1.0)).otherwise(F.lit(1.0))
     return avg.withColumn("depth", F.col("ax") * sign).withColumn("width", F.col("ay"))
 
 
 def formation_lines(avg: DataFrame) -> DataFrame:
-    """Assign outfield players to lines by depth; the deepest player is the keeper."""
+    """Split outfield players into lines at the widest gaps in depth; the deepest player is the keeper."""
     w = Window.partitionBy("match_id", "object_type").orderBy("depth", "object_id")
     ranked = avg.withColumn("_r", F.row_number().over(w))
     outfield = ranked.filter(F.col("_r") > 1)
-    wo = Window.partitionBy("match_id", "object_type").orderBy("depth", "object_id")
-    return outfield.withColumn("line", F.ntile(LINES).over(wo))
+    gaps = outfield.withColumn("_gap", F.col("depth") - F.lag("depth").over(w))
+    widest = Window.partitionBy("match_id", "object_type").orderBy(F.col("_gap").desc_nulls_last(), "_r")
+    starts = gaps.withColumn("_new", (F.col("_gap").isNotNull() & (F.row_number().over(widest) < LINES)).cast("int"))
+    return starts.withColumn("line", 1 + F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_gap", "_new")
 
 
 def formation_clusters(players: DataFrame, clusters: int = CLUSTERS, seed: int = 7) -> DataFrame:

@@ -70,7 +70,8 @@ def shot_detection(balls: DataFrame, nearest: DataFrame) -> DataFrame:
                          <= F.lit(END_DISTANCE))
     holders = nearest.select("match_id", F.col("ball_ts").alias("ts"), F.col("ball_seq").alias("seq"),
                              F.col("object_id").alias("holder"))
-    probes = shots.select("match_id", F.col("start_ts").alias("ts"), F.lit(None).cast("bigint").alias("seq"),
+    # A probe sorts after the records of its own time, so a one-touch shot finds its holder.
+    probes = shots.select("match_id", F.col("start_ts").alias("ts"), F.lit(2**63 - 1).cast("bigint").alias("seq"),
                           F.lit(None).cast("int").alias("holder"), F.col("start_ts").alias("_probe"))
     u = (holders.withColumn("_probe", F.lit(None).cast("timestamp")).unionByName(probes)
          .withColumn("_h", F.when(F.col("holder").isNotNull(), F.struct("holder", "ts")))

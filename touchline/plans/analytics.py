@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import analytics as an
-from touchline.operators.asof import objects_of_type
 from touchline.operators.graph import player_influence_rank as rank_players
 from touchline.operators.possession import dominant_player, possession_batches, possession_counts
 from touchline.operators.resample import track_resample as resample
@@ -18,7 +17,7 @@ from touchline.plans.inputs import Archive
 
 
 def _players(a: Archive) -> DataFrame:
-    return objects_of_type(a.positions, a.roster, [1, 2])
+    return a.tracks(1, 2)
 
 
 def _winners(a: Archive) -> DataFrame:

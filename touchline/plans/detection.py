@@ -1,6 +1,6 @@
 """The archive event-detection job: zone events, possession events and kinematics.
 
-The archive and metadata are read once into a positions table below the run
+The archive and metadata are read once into a positions and a roster table below the run
 folder (cutting lineage, so a lost executor recomputes from that table rather
 than from the raw archive). Each output is written partitioned by match with
 dynamic partition overwrite, so a match's partition is replaced as a whole
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.asof import ball_player_asof, ball_samples, nearest_player, players_near_ball
+from touchline.operators.tracks import time_chunk
 from touchline.operators.kinematics import KINEMATICS_COLUMNS, kinematics
 from touchline.operators.possession import possession_events, changes_from_nearest
 from touchline.operators.zones import add_zone_flags, zone_events
@@ -40,25 +41,27 @@ def _mark_done(spark: SparkSession, path: str) -> None:
 
 
 def _write(df: DataFrame, path: str) -> None:
-    (df.repartition("match_id").write.mode("overwrite")
+    # By match and hour: a long match is written by several tasks.
+    (df.repartition("match_id", time_chunk("ts", 3600)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("match_id").parquet(path))
 
 
 def run_archive_event_detection(spark: SparkSession, root: str, out: str) -> None:
     """Write the three outputs for every match below ``out``; safe to rerun or resume."""
     a = Archive(spark, root)
-    staged = f"{out}/_positions"
+    staged, staged_roster = f"{out}/_positions", f"{out}/_roster"
     if not _exists(spark, f"{out}/_done/positions"):
         a.positions.write.mode("overwrite").parquet(staged)
+        a.roster.write.mode("overwrite").parquet(staged_roster)
         _mark_done(spark, f"{out}/_done/positions")
-    positions = (spark.read.parquet(staged)
-                 .repartition("match_id", "object_id", CHUNK))
-    balls = ball_samples(positions, a.roster)
+    samples, roster = spark.read.parquet(staged), spark.read.parquet(staged_roster)
+    positions = samples.repartition("match_id", "object_id", CHUNK)
+    balls = ball_samples(samples, roster).repartition("match_id", "object_id", CHUNK)
     jobs = {
         "zone_events": lambda: zone_events(add_zone_flags(balls)).select(*ZONE_EVENT_COLUMNS),
         "possession_events": lambda: possession_events(
             changes_from_nearest(nearest_player(players_near_ball(ball_player_asof(positions, balls)))),
-            a.roster).select(*POSSESSION_EVENT_COLUMNS),
+            roster).select(*POSSESSION_EVENT_COLUMNS),
         "kinematics": lambda: kinematics(positions).select(*KINEMATICS_COLUMNS),
     }
     for name in OUTPUTS:

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.asof import ball_player_asof, ball_samples, nearest_player, players_near_ball
+from touchline.operators.asof import ball_player_asof, nearest_player, objects_of_type, players_near_ball
 from touchline.session import use_utc
 from touchline.sources.archive import archive_positions
 from touchline.sources.changelog import current_matches, current_roster
@@ -54,9 +54,18 @@ class Archive:
         """
         return archive_positions(self.samples, self.matches, zero_z=True, keep_pitch=True)
 
+    def tracks(self, *types: int) -> DataFrame:
+        """Positions of the objects with one of these roster types.
+
+        They are chosen before the shuffle into track order, so only their rows move, and a roster too
+        large to broadcast can't leave whole tracks in one task.
+        """
+        return archive_positions(objects_of_type(self.samples, self.roster, list(types)), self.matches,
+                                 zero_z=True, keep_pitch=True)
+
     @cached_property
     def balls(self) -> DataFrame:
-        return ball_samples(self.positions, self.roster)
+        return self.tracks(0)
 
     @cached_property
     def pairs(self) -> DataFrame:

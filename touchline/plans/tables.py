@@ -88,7 +88,7 @@ def object_zone_flags(spark: SparkSession, root: str) -> DataFrame:
 def player_zone_events(spark: SparkSession, root: str) -> DataFrame:
     """Zone entry and exit events of every rostered player."""
     a = Archive(spark, root)
-    players = asof.objects_of_type(a.positions, a.roster, [1, 2])
+    players = a.tracks(1, 2)
     return zones.zone_events(zones.add_zone_flags(players)).select(
         "match_id", "object_id", "ts", "seq", "event_type", "event_state")
 

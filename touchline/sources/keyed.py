@@ -47,9 +47,12 @@ def keyed_json_records(df: DataFrame, key, columns: list[str] | None = None) ->
 
 def keyed_json_sink(df: DataFrame, key, path: str, order: list[str] | None = None,
                     columns: list[str] | None = None) -> None:
-    """Write keyed records as JSON lines; each key's records are contiguous, in ``order``."""
+    """Write keyed records as JSON lines; each key's records are contiguous, in ``order``.
+
+    A key with many records spans consecutive files.
+    """
     k = F.col(key) if isinstance(key, str) else key
     staged = df.withColumn("_key", k.cast("string"))
-    staged = staged.repartition("_key").sortWithinPartitions("_key", *(order or []))
+    staged = staged.orderBy("_key", *(order or []))
     cols = columns or [c for c in df.columns if not (isinstance(key, str) and c == key)]
     keyed_json_records(staged, "_key", cols).write.mode("overwrite").json(path)
