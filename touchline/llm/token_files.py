@@ -17,7 +17,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from touchline.llm.textarrays import Memo, ragged_index, range_hashes, row_chunk
 
 LONGEST = 16
 EVERY = 512
+JOINED = 200
 
 
 @lru_cache(maxsize=2)
@@ -37,7 +38,11 @@ def _tokenizer(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), Memo()
+    tokenizer = Tokenizer.from_file(path)
+    vocabulary = tokenizer.get_vocab()
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    widths[list(vocabulary.values())] = [len(token) for token in vocabulary]  # one character stands for one byte
+    return tokenizer, widths, Memo()
 
 
 def _visible(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +58,8 @@ def _encode(path: str, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tu
     """Ids of all rows, each followed by ``end_id``, and their number per row.
 
     Byte-level BPE splits texts before a single space between visible characters, so the pieces between
-    such spaces are encoded once each.
+    such spaces are encoded once each. New pieces are joined for the tokenizer, which has much to do for each
+    text besides its words; the ids' widths in bytes then tell the pieces apart.
     """
     begins, finishes = _visible(data)
     cut = data == 32
@@ -66,18 +72,22 @@ def _encode(path: str, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tu
     ends = np.append(starts[1:], len(data)) if len(starts) else starts
     keys = range_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends)
     keys, one, of = np.unique(keys, return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    tokenizer, memo = _tokenizer(path)
+    tokenizer, widths, memo = _tokenizer(path)
 
     def encode_new(new: np.ndarray) -> tuple:
-        counts, ids = [], []
-        for k in range(0, len(new), 10_000):
-            some = one[new[k:k + 10_000]]
-            pieces = [raw[a:b].decode("utf-8") for a, b in zip(starts[some].tolist(), ends[some].tolist())]
-            found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            counts += map(len, found)
-            ids.append(np.fromiter(chain.from_iterable(found), np.int32))
-        return new, np.array(counts, np.int64), np.concatenate(ids)
+        low, sizes = starts[one[new]], (ends - starts)[one[new]]
+        joins = (sizes > 1) & (data[low] == 32) & begins[np.minimum(low + 1, len(data) - 1)] & finishes[low + sizes - 1]
+        order = np.argsort(~joins, kind="stable")
+        bounds = np.concatenate([[0], np.cumsum(sizes[order])])
+        raw = data[ragged_index(low[order], sizes[order])].tobytes()
+        texts = bounds[np.concatenate([np.arange(0, joins.sum(), JOINED), np.arange(joins.sum(), len(new) + 1)])].tolist()
+        parts = []
+        for k in range(0, len(texts) - 1, 500):
+            some = [raw[x:y].decode("utf-8") for x, y in pairwise(texts[k:k + 501])]
+            found = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            parts.append(np.fromiter(chain.from_iterable(e.ids for e in found), np.int32))
+        ids = np.concatenate(parts)
+        return new[order], np.diff(np.searchsorted(np.cumsum(widths[ids]), bounds, "right")), ids
 
     first, counts = memo.runs(keys, encode_new)
     rows = np.searchsorted(starts, offsets)
