@@ -124,3 +124,33 @@ def approx_inventory(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("object_id", rsd).alias("sensors"),
         F.approx_count_distinct(F.floor(F.col("offset_ms") / F.lit(1000)), rsd).alias("seconds"))
+
+
+def match_source_audit(samples: DataFrame, matches: DataFrame, roster: DataFrame, configs: DataFrame,
+                       manifest: DataFrame) -> DataFrame:
+    """What each source holds of every match, where they disagree, and whether the match can be processed.
+
+    ``configs`` are the matches' property files and ``manifest`` their listed tracking files. A match is
+    ready if it has samples, a kick-off, a pitch size and a ball in the roster.
+    """
+    loaded = samples.select("match_id", "object_id").distinct().withColumn("_loaded", F.lit(True))
+    listed = manifest.select("match_id", "object_id").distinct().withColumn("_listed", F.lit(True))
+    objects = loaded.join(listed, ["match_id", "object_id"], "full").groupBy("match_id").agg(
+        F.count_if(F.col("_listed").isNull()).alias("unlisted"), F.count_if(F.col("_loaded").isNull()).alias("unloaded"))
+    counted = samples.groupBy("match_id").agg(F.count_distinct("seq").alias("samples"))
+    current = matches.select("match_id", F.struct("kickoff", "pitch_length", "pitch_width").alias("_current"))
+
+    def differs(name: str):
+        return F.when(F.col("_current").isNotNull(), ~F.col(name).eqNullSafe(F.col("_current")[name]))
+
+    compared = configs.where("match_id is not null").join(current, "match_id", "left").groupBy("match_id").agg(
+        F.bool_or(differs("kickoff")).alias("kickoff_differs"),
+        F.bool_or(differs("pitch_length") | differs("pitch_width")).alias("pitch_differs"))
+    balls = roster.where("object_type = 0").select("match_id").distinct().withColumn("_ball", F.lit(True))
+    ready = F.col("samples").isNotNull() & F.col("_ball").isNotNull()
+    for name in ("kickoff", "pitch_length", "pitch_width"):
+        ready = ready & F.col("_current")[name].isNotNull()
+    return (objects.join(counted, "match_id", "left").join(compared, "match_id", "full")
+            .join(current, "match_id", "full").join(balls, "match_id", "left")
+            .select("match_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("samples", "unlisted", "unloaded")),
+                    "kickoff_differs", "pitch_differs", ready.alias("ready")))

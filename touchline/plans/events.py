@@ -66,6 +66,13 @@ __all__ = ["zone_event_job", "kinematics_job", "kinematics_legacy_dt", "possessi
            "possession_counts", "dominant_player", "possession_changes"]
 
 
+def duel_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Every duel for the ball between players of both teams, and who won it."""
+    from touchline.operators.duels import duel_outcomes as outcomes
+    a = Archive(spark, root)
+    return outcomes(a.near(), a.nearest, a.roster)
+
+
 def displacement(spark: SparkSession, root: str) -> DataFrame:
     """Step displacement and distance of every sample from the previous one of its track."""
     from touchline.operators.kinematics import displacement as disp

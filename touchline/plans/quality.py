@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.operators import quality as q
 from touchline.plans.inputs import Archive
 from touchline.session import use_utc
+from touchline.sources import archive
 from touchline.sources.feed import feed_with_received
 from touchline.sources.tables import read_table
 
@@ -28,6 +29,13 @@ def roster_coverage(spark: SparkSession, root: str) -> DataFrame:
     return q.roster_coverage(a.samples, a.roster)
 
 
+def match_source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Which matches are ready to process, and where their sources disagree."""
+    a = Archive(spark, root)
+    return q.match_source_audit(a.samples, a.matches, a.roster, archive.match_config_scan(a.table("match_properties")),
+                                archive.tracking_file_manifest(a.table("archive_files")))
+
+
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per match, rows that arrived after later samples, and the largest lag."""
     return q.late_arrivals(read_table(spark, root, "tracking_samples"))

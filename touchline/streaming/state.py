@@ -322,22 +322,24 @@ def latest_position_state(key, pdfs, state):
 # -------------------------------------------------------------- feed health
 HEALTH_IN = ["seq", "valid", "h", "ts_us"]
 HEALTH_STATE = ("total bigint, invalid bigint, redelivered bigint, late bigint, max_ts bigint, "
-                "seen_h array<bigint>, seen_ts array<bigint>")
+                "seen binary")
 HEALTH_OUT = "match_id bigint, total bigint, invalid bigint, redelivered bigint, late bigint"
 LATE_US = 10_000_000
-SEEN_HORIZON_US = 600_000_000  # payloads remembered for re-delivery checks: 10 minutes of event time
 
 
 def feed_health_state(key, pdfs, state):
-    """Running counts of one match's feed records, in arrival (seq) order."""
+    """Running counts of one match's feed records, in arrival (seq) order.
+
+    The hashes of all valid payloads of the match are kept, 8 bytes each, as a copy may arrive at any time.
+    """
     match_id = key[0]
     parts = [p[HEALTH_IN] for p in pdfs if len(p)]
     if state.exists:
-        total, invalid, redelivered, late, max_ts, seen_h, seen_ts = state.get
-        seen = dict(zip(seen_h or [], seen_ts or []))
+        total, invalid, redelivered, late, max_ts, seen = state.get
+        seen = np.frombuffer(bytes(seen), np.int64)
     else:
         total = invalid = redelivered = late = 0
-        max_ts, seen = None, {}
+        max_ts, seen = None, np.zeros(0, np.int64)
     if parts:
         new = pd.concat(parts, ignore_index=True).sort_values("seq", kind="stable")
         valid = new[new["valid"].fillna(False).astype(bool)]
@@ -346,7 +348,7 @@ def feed_health_state(key, pdfs, state):
         if len(valid):
             h = valid["h"].to_numpy(np.int64)
             ts = valid["ts_us"].to_numpy(np.int64)
-            again = pd.Series(h).duplicated(keep="first").to_numpy() | np.isin(h, np.fromiter(seen, np.int64))
+            again = pd.Series(h).duplicated(keep="first").to_numpy() | np.isin(h, seen)
             redelivered += int(again.sum())
             # the largest event time among earlier valid records, carried in from the state
             before = np.maximum.accumulate(ts)
@@ -355,12 +357,9 @@ def feed_health_state(key, pdfs, state):
                 before = np.maximum(before, max_ts)
             has_before = np.arange(len(ts)) > 0 if max_ts is None else np.ones(len(ts), bool)
             late += int((has_before & (ts < before - LATE_US)).sum())
-            firsts = ~again
-            seen.update(zip(h[firsts].tolist(), ts[firsts].tolist()))
+            seen = np.union1d(seen, h)
             max_ts = int(ts.max()) if max_ts is None else max(int(max_ts), int(ts.max()))
-    if max_ts is not None:
-        seen = {k: t for k, t in seen.items() if t >= max_ts - SEEN_HORIZON_US}
-    state.update((total, invalid, redelivered, late, max_ts, list(seen), list(seen.values())))
+    state.update((total, invalid, redelivered, late, max_ts, seen.tobytes()))
     frame = pd.DataFrame({"match_id": pd.array([match_id], dtype="Int64"), "total": [total],
                           "invalid": [invalid], "redelivered": [redelivered], "late": [late]})
     yield frame.astype({"total": "int64", "invalid": "int64", "redelivered": "int64", "late": "int64"})
