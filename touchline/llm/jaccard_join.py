@@ -31,6 +31,7 @@ from touchline.llm.textarrays import mix, shingle_sets
 
 SKETCH_BITS = 20
 PARITY_BITS = 256
+SET_PARITY_BITS = 4096
 NEIGHBOURS = 16
 _MEMBER = ("doc_id", "size", "position", "component", "parity")
 _SLICES = 64
@@ -81,6 +82,12 @@ def common_ngram_levels(texts: DataFrame, width: int) -> np.ndarray:
     return np.ceil(np.log2(ratio + 1)).astype(np.uint8)
 
 
+def _parity(grams: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` hash classes, one bit that tells whether it holds an odd number of the n-grams."""
+    odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def ngram_prefixes(texts: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
     """(doc_id, size, digest, parity, prefix) of each text.
 
@@ -99,8 +106,7 @@ def ngram_prefixes(texts: DataFrame, width: int, percent: int, levels: np.ndarra
                 sizes.append(n)
                 digests.append(int(mix(mix(grams).sum(dtype=np.uint64, keepdims=True)
                                        + np.bitwise_xor.reduce(grams, keepdims=True))[0].astype(np.int64)))
-                odd = np.bincount((grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
-                parities.append(np.packbits(odd.astype(bool)).view(np.int64).tolist())
+                parities.append(_parity(grams, PARITY_BITS).tolist())
                 firsts.append(grams[order].astype(np.int64))
             lengths = np.cumsum([0, *map(len, firsts)]).astype(np.int32)
             values = np.concatenate(firsts) if firsts else np.zeros(0, np.int64)
@@ -113,17 +119,29 @@ def ngram_prefixes(texts: DataFrame, width: int, percent: int, levels: np.ndarra
 
 
 def ngram_sets(texts: DataFrame, width: int) -> DataFrame:
-    """(doc_id, grams): every distinct n-gram hash of each text."""
+    """(doc_id, size, parity, grams): every distinct n-gram hash of each text, their number and 4096 parity bits."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = list(shingle_sets(batch.column(1), width))
             lengths = np.cumsum([0, *map(len, grams)]).astype(np.int32)
             values = np.concatenate(grams).astype(np.int64) if grams else np.zeros(0, np.int64)
+            parities = pa.array([_parity(g, SET_PARITY_BITS).tolist() for g in grams], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(lengths), pa.array(values))], ["doc_id", "grams"])
+                [batch.column(0), pa.array(np.diff(lengths), pa.int64()), parities,
+                 pa.ListArray.from_arrays(pa.array(lengths), pa.array(values))], ["doc_id", "size", "parity", "grams"])
+
+    return _columns(texts).mapInArrow(sets, "doc_id bigint, size bigint, parity array<bigint>, grams array<bigint>")
+
 
-    return _columns(texts).mapInArrow(sets, "doc_id bigint, grams array<bigint>")
+def _close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose parity bits allow the threshold; whole sets need to move for these alone."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"),
+                                       F.col("parity").alias(f"parity_{side}")), side)
+    differing = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, bits: total + bits)
+    return pairs.where(differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)).select("a", "b")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -131,6 +149,7 @@ def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
     pairs = id_list(pairs, "compared-pairs")
     wanted = id_list(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "compared-ids")
     sets = staged(ngram_sets(texts.join(wanted, "doc_id", "left_semi"), width), "ngram-sets")
+    pairs = id_list(_close_pairs(pairs, sets, percent), "close-pairs")
     left = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("left")).join(pairs, "a")
     right = sets.join(id_list(pairs.select(F.col("b").alias("doc_id")), "compared-with"), "doc_id", "left_semi").select(
         F.col("doc_id").alias("b"), F.col("grams").alias("right"))
