@@ -75,8 +75,7 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = storage.shared_path(spark, "token-files")
     tokens.write_token_files(_table(spark, root, "documents"), tokenizer, folder)
-    return tokens.read_token_files(spark, folder).drop("ids").join(tokens.token_starts(spark, folder), "doc_id").select(
-        "doc_id", "start", "n_tokens", "ids_crc32")
+    return tokens.read_token_files(spark, folder).drop("ids")
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:

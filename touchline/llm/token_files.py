@@ -3,11 +3,11 @@
 Texts are encoded with a ``tokenizers`` file, ids are counted over all documents, and each id gets a
 canonical Huffman code of at most 16 bits. A file holds documents in ascending doc_id order. Each
 document is a block that can be read alone: its bits, and the bit offset of every 512th id, from where
-decoding looks up 16 bits at a time. The codes' lengths and the first position of every block's
-ids in the whole sequence stand in the same folder, so a reader needs nothing else.
+decoding looks up 16 bits at a time. A block also holds the position of its first id in its file. The codes'
+lengths and the position of each file in the whole sequence stand in the same folder, so a reader needs nothing else.
 
-Defined cases: null and empty texts hold the end id only. Repeated doc_ids are blocks of their own. An
-empty table makes files without blocks.
+Defined cases: null and empty texts hold the end id only. Repeated and null doc_ids are blocks of their own, null
+ones first. An empty table makes files without blocks.
 """
 
 from __future__ import annotations
@@ -17,14 +17,13 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.ordering import running_totals
 from touchline.llm.storage import staged
 from touchline.llm.textarrays import Memo, ragged_index, range_hashes, row_chunks, text_buffers
 
@@ -223,22 +222,34 @@ def write_token_files(texts: DataFrame, tokenizer_path: str, folder: str, end_id
     spark.createDataFrame([(bytearray(lengths.tobytes()),)], "lengths binary").write.parquet(f"{folder}/code")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
-                blocks = code.encode(*unpack(part))
+                ids, sizes = unpack(part)
+                blocks = code.encode(ids, sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array([b for b, _ in blocks], pa.binary()),
-                     pa.array([m for _, m in blocks], pa.list_(pa.int32()))], ["doc_id", "n_tokens", "bits", "marks"])
+                    [part.column("run"), part.column("doc_id"), pa.array(before + np.cumsum(sizes) - sizes), part.column("n_tokens"),
+                     pa.array([b for b, _ in blocks], pa.binary()), pa.array([m for _, m in blocks], pa.list_(pa.int32()))],
+                    ["run", "doc_id", "offset", "n_tokens", "bits", "marks"])
+                before += len(ids)
 
-    tokens.mapInArrow(pack, "doc_id bigint, n_tokens bigint, bits binary, marks array<int>").repartitionByRange(
-        "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{folder}/blocks")
-    sizes = spark.read.parquet(f"{folder}/blocks").select("doc_id", "n_tokens")
-    running_totals(sizes, ["doc_id"], {"start": F.col("n_tokens")}).select("doc_id", "start").write.parquet(f"{folder}/starts")
+    # The number of ids lets a range end between repeats of a doc_id; the ids themselves put repeats in a fixed order.
+    ordered = tokens.repartitionByRange("doc_id", "n_tokens").sortWithinPartitions("doc_id", "n_tokens", "ids")
+    ordered.withColumn("run", F.spark_partition_id()).mapInArrow(
+        pack, "run int, doc_id bigint, offset bigint, n_tokens bigint, bits binary, marks array<int>").write.parquet(f"{folder}/blocks")
+    runs = spark.read.parquet(f"{folder}/blocks").groupBy("run").agg(F.sum("n_tokens").alias("n")).orderBy("run").collect()
+    firsts = accumulate((r["n"] for r in runs), initial=0)
+    spark.createDataFrame([(r["run"], n) for r, n in zip(runs, firsts)], "run int, first bigint").write.parquet(f"{folder}/runs")
+
+
+def _blocks(spark: SparkSession, folder: str) -> DataFrame:
+    runs = spark.read.parquet(f"{folder}/runs")  # one row per file
+    return spark.read.parquet(f"{folder}/blocks").join(F.broadcast(runs), "run").withColumn("start", F.col("first") + F.col("offset"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(doc_id, n_tokens, ids_crc32, ids) of every document in ``folder``."""
+    """(doc_id, start, n_tokens, ids_crc32, ids) of every document in ``folder``; start counts the ids before it."""
     lengths = spark.read.parquet(f"{folder}/code").first()["lengths"]
     code = HuffmanCode(np.frombuffer(bytes(lengths), np.uint8))
 
@@ -252,13 +263,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 ends = np.cumsum(sizes)
                 sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip((ends - sizes).tolist(), ends.tolist())]
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("n_tokens"), pa.array(sums, pa.int64()), lists],
-                                                 ["doc_id", "n_tokens", "ids_crc32", "ids"])
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in ("doc_id", "start", "n_tokens")), pa.array(sums, pa.int64()), lists],
+                    ["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
 
-    return spark.read.parquet(f"{folder}/blocks").select("doc_id", "n_tokens", "bits", "marks").mapInArrow(
-        decode, "doc_id bigint, n_tokens bigint, ids_crc32 bigint, ids array<int>")
+    return _blocks(spark, folder).select("doc_id", "start", "n_tokens", "bits", "marks").mapInArrow(
+        decode, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, ids array<int>")
 
 
 def token_starts(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, start): ids of all documents before each document."""
-    return spark.read.parquet(f"{folder}/starts")
+    return _blocks(spark, folder).select("doc_id", "start")
