@@ -1,8 +1,8 @@
 """Shard documents along a Hilbert curve over their metadata.
 
 Neighbours on the curve are alike in every dimension, so each shard covers small ranges of language,
-source and length, and readers that filter on any of them skip most shards. Dimensions are quantised
-at their quantiles, rows are put in order of the curve, and the order is cut into runs of equally many
+source and length, and readers that filter on any of them skip most shards. Texts count by their rank among
+all rows, so values that begin alike stay apart. Dimensions are quantised at their quantiles, rows are put in order of the curve, and the order is cut into runs of equally many
 rows.
 
 Defined cases: null metadata comes first in its dimension. A null text has no bytes. Equal texts with
@@ -45,10 +45,11 @@ def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
     return index
 
 
-def _text_value(name: str) -> Column:
-    """A number in the order of a string's first six bytes."""
-    head = F.substring(F.rpad(F.hex(F.encode(F.col(name).cast("string"), "UTF-8")), 12, "0"), 1, 12)
-    return F.conv(head, 16, 10).cast("double")
+def _ranked(rows: DataFrame, name: str) -> DataFrame:
+    """Replace a text column by the number of rows with smaller values; null has none before it."""
+    values = rows.groupBy(name).agg(F.count("*").alias("_rows"))
+    ranks = running_totals(values, [name], {"_rank": F.col("_rows")}).select(F.col(name).alias("_value"), "_rank")
+    return rows.join(ranks, F.col(name).eqNullSafe(F.col("_value"))).withColumn(name, F.col("_rank").cast("double")).drop("_value", "_rank")
 
 
 def shard_documents(texts: DataFrame, shards: int = 16) -> DataFrame:
@@ -59,7 +60,10 @@ def shard_documents(texts: DataFrame, shards: int = 16) -> DataFrame:
     rows = staged(texts.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("bytes"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        _text_value("lang").alias("lang"), _text_value("source").alias("source")), "shard-metadata")
+        F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source")), "shard-metadata")
+    for name in ("lang", "source"):
+        rows = _ranked(rows, name)
+    rows = staged(rows, "ranked-metadata")
     names, cells = ["lang", "source", "bytes"], 1 << BITS
     steps = [k / cells for k in range(1, cells)]
     cuts = rows.agg(*(F.percentile_approx(n, steps, 10_000).alias(n) for n in names), F.count("*").alias("rows")).first()
