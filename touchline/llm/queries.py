@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import embedding_index, fingerprints, jaccard_join, mixing, ngram_model, pieces, secret_scan, sharding, storage, toxicity
+from touchline.llm import embedding_index, fingerprints, jaccard_join, lexical_search, merkle, mixing, ngram_model, page_text, pieces, secret_scan, sharding, storage, toxicity
 from touchline.llm import token_files as tokens
 
 
@@ -81,3 +81,24 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where each document holds secrets."""
     return secret_scan.scan_texts(_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A hash proof of every document, checked against copies of which half have lost their line breaks."""
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    text = F.when(altered, F.regexp_replace("text", "\n", "")).otherwise(F.col("text"))
+    proofs = merkle.document_proofs(_table(spark, root, "documents"), {"text": text})
+    siblings = F.array_join(F.transform("path", lambda s: F.concat(s["left"], s["right"])), "")
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         merkle.fold(F.col("received_leaf"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(_table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
