@@ -8,6 +8,9 @@ A unigram model scores a path by its pieces' log probabilities. For a BPE model,
 another only where the model's merges would leave that boundary in place; one path satisfies this, and
 it is the sequence the merges themselves produce. Ids equal those of the sentencepiece library.
 
+Words without end, such as encoded files, are cut into overlapping windows that advance together. Two windows are joined
+where both have a boundary that the merges keep, so the joined pieces satisfy the same condition.
+
 Defined cases: null and empty texts have no ids and decode to an empty text. Characters without a
 piece become byte pieces, or the unknown id if the model has none. U+2581 decodes to a space, as the
 model writes spaces with it. Other columns pass through, except those named like a result.
@@ -29,6 +32,8 @@ from touchline.llm.textarrays import Memo, ragged_index, range_hashes, row_chunk
 SPACE = 0x2581
 _UNKNOWN = 1 << 24
 _NEVER = 1 << 40
+_WINDOW, _STRIDE = 96, 48
+_CHUNK_BYTES = 1 << 19
 
 
 def _points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +85,7 @@ class PieceModel:
     text: np.ndarray
     text_starts: np.ndarray
     text_lengths: np.ndarray
+    piece_chars: np.ndarray
     memo: Memo = field(default_factory=Memo)
 
     @classmethod
@@ -142,7 +148,8 @@ class PieceModel:
             np.array(list(usable.values()), np.int64)[by_key], np.array([p.score for p in proto.pieces]),
             int(lengths.max()), joins, born, left, right, SortedKeys(pair_keys[by_pair]),
             np.array(list(pairs.values()) or [_NEVER], np.int64)[by_pair],
-            np.frombuffer(b"".join(texts), np.uint8), np.cumsum(text_lengths) - text_lengths, text_lengths)
+            np.frombuffer(b"".join(texts), np.uint8), np.cumsum(text_lengths) - text_lengths, text_lengths,
+            np.array([len(p.piece) for p in proto.pieces], np.int64))
 
     def stays_apart(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Whether the merges keep the boundary between adjacent pieces.
@@ -177,7 +184,7 @@ class PieceModel:
         back = np.zeros((length + 1, n), np.int16)
         last = np.full((length + 1, n), _UNKNOWN, np.int64)
         floor = self.scores.min() - 10 if self.unigram else -1.0
-        block = max(1, (1 << 21) // max(1, n))
+        block = max(1, (1 << 17) // max(1, n))
         found = {}
         for i in range(1, length + 1):
             if i not in found:  # hash the substrings of several positions at once
@@ -254,6 +261,14 @@ class PieceModel:
         """The words in order of their length, with their numbers of pieces and all pieces."""
         by_length = np.argsort(lengths, kind="stable")
         counts, parts = [], []
+        if not self.unigram and lengths[by_length[-1]] > _WINDOW:
+            cut = np.searchsorted(lengths[by_length], _WINDOW, "right")
+            long, rest = by_length[cut:], by_length[:cut]
+            ids, n = self._encode_windows(points, starts[long], lengths[long])
+            if not cut:
+                return long, n, ids
+            order, sizes, others = self._encode_new(points, starts[rest], lengths[rest])
+            return np.concatenate([rest[order], long]), np.concatenate([sizes, n]), np.concatenate([others, ids])
         edges = np.flatnonzero(np.diff(lengths[by_length], prepend=-1, append=-1))
         for low, high in zip(edges[:-1], edges[1:]):
             for some in range(low, high, 1 << 16):
@@ -263,6 +278,40 @@ class PieceModel:
                 counts.append(n)
         return by_length, np.concatenate(counts), np.concatenate(parts)
 
+    def _encode_windows(self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode_words``, for long words of a BPE model."""
+        windows = -(-(lengths - _WINDOW + _STRIDE) // _STRIDE)
+        word = np.repeat(np.arange(len(starts)), windows)
+        begin = starts[word] + _STRIDE * ragged_index(np.zeros(len(starts), np.int64), windows)
+        order, sizes, ids = self._encode_new(points, begin, np.minimum(_WINDOW, (starts + lengths)[word] - begin))
+        first, counts = np.empty(len(begin), np.int64), np.empty(len(begin), np.int64)
+        first[order], counts[order] = np.cumsum(sizes) - sizes, sizes
+        ids = ids[ragged_index(first, counts)]
+        chars = np.where(ids < _UNKNOWN, self.piece_chars[np.minimum(ids, len(self.piece_chars) - 1)], 1)
+        window = np.repeat(np.arange(len(begin)), counts)
+        before = np.cumsum(chars) - chars
+        at = before - before[(np.cumsum(counts) - counts)[window]] + begin[window]
+
+        # The first place where a window and the next one both have a boundary that stays.
+        span = len(points) + 1
+        left = np.flatnonzero(np.diff(window, prepend=-1) == 0)
+        _, a, b = np.intersect1d(window[left] * span + at[left], (window - 1) * span + at, return_indices=True)
+        stays = self.stays_apart(ids[left[a] - 1], ids[b])
+        cuts = np.full(len(begin) + 1, -1, np.int64)
+        joined, one = np.unique(window[b[stays]], return_index=True)
+        cuts[joined] = at[b[stays]][one]
+        inner = np.diff(word, prepend=-1, append=-1) == 0
+        unjoined = np.unique(word[np.flatnonzero(inner & (cuts < 0))])
+        stop = np.where(inner[1:], cuts[1:], (starts + lengths)[word])
+        kept = (at >= cuts[window]) & (at < stop[window])
+        ids, counts = ids[kept], np.bincount(word[window[kept]], minlength=len(starts))
+        if len(unjoined):
+            parts = np.split(ids, np.cumsum(counts)[:-1])
+            for k in unjoined:
+                parts[k] = self.encode_words(points, starts[k:k + 1], int(lengths[k]))[0]
+            ids, counts = np.concatenate(parts), np.array([len(p) for p in parts])
+        return ids, counts
+
     def _with_bytes(self, ids: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         odd = ids >= _UNKNOWN
         if self.byte_ids[0] < 0:
@@ -275,6 +324,12 @@ class PieceModel:
         out[np.repeat(odd, width)] = self.byte_ids[np.frombuffer(encoded, np.uint8)]
         return out, np.diff(np.concatenate([[0], np.cumsum(width)])[totals])
 
+    def decode_texts(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The texts that the ids stand for; invalid UTF-8 becomes U+FFFD."""
+        data, sizes = self.decode(ids, counts)
+        data, ends = data.tobytes(), np.cumsum(sizes).tolist()
+        return pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip([0, *ends], ends)], pa.string())
+
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """UTF-8 bytes of all texts in one array, and the number of bytes of each text."""
         starts, lengths = self.text_starts[ids], self.text_lengths[ids]
@@ -291,24 +346,26 @@ def _replace(columns: list[str], names: list[str]) -> list[str]:
     return [c for c in columns if c.lower() not in names]
 
 
-def encode_texts(texts: DataFrame, model_path: str, column: str = "text") -> DataFrame:
-    """Add ``piece_ids`` (array<int>) to every row."""
+def encode_texts(texts: DataFrame, model_path: str, column: str = "text", decode: bool = False) -> DataFrame:
+    """Add ``piece_ids`` (array<int>) to every row, and with ``decode`` the text they stand for as ``decoded_text``."""
     model = texts.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
-    kept = _replace(texts.columns, ["piece_ids"])
+    added = ["piece_ids", "decoded_text"] if decode else ["piece_ids"]
+    kept = _replace(texts.columns, added)
     rows = texts.select(F.col(column).cast("string").alias("_piece_text"), *(F.col(f"`{c}`") for c in kept))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffers(batch.column(0))
-            for low, high in row_chunks(offsets):
+            for low, high in row_chunks(offsets, _CHUNK_BYTES):
                 ids, counts = model.value.encode(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
                 at = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(at), pa.array(ids.astype(np.int32)))
                 part = batch.slice(low, high - low)
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], lists], [*kept, "piece_ids"])
+                results = [lists, model.value.decode_texts(ids, counts)] if decode else [lists]
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], *results], [*kept, *added])
 
     schema = rows.drop("_piece_text").schema.add("piece_ids", ArrayType(IntegerType()))
-    return rows.mapInArrow(encode, schema)
+    return rows.mapInArrow(encode, schema.add("decoded_text", "string") if decode else schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, column: str = "piece_ids") -> DataFrame:
@@ -321,10 +378,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, column: str = "piece_ids"
         for batch in batches:
             lists = batch.column(batch.num_columns - 1)
             counts = np.asarray(lists.value_lengths().fill_null(0)).astype(np.int64)
-            data, sizes = model.value.decode(np.asarray(lists.flatten()).astype(np.int64), counts)
-            data, ends = data.tobytes(), np.cumsum(sizes).tolist()
-            texts = [data[a:b].decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
-                                             [*kept, "decoded_text"])
+            texts = model.value.decode_texts(np.asarray(lists.flatten()).astype(np.int64), counts)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], [*kept, "decoded_text"])
 
     return rows.mapInArrow(decode, rows.drop("_pieces").schema.add("decoded_text", "string"))

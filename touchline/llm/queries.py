@@ -23,8 +23,7 @@ def jaccard_document_groups(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document, and the text they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = pieces.encode_texts(_table(spark, root, "documents").select("doc_id", "text"), model)
-    return pieces.decode_pieces(encoded.drop("text"), model)
+    return pieces.encode_texts(_table(spark, root, "documents").select("doc_id", "text"), model, decode=True).drop("text")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
