@@ -134,8 +134,8 @@ def document_proofs(documents: DataFrame, received: dict[str, Column] | None = N
     per_source = build_trees(leaves, largest or 0)
     # A source's tree is named by its first row, so these names stand in the order of the sources.
     subroots = staged(running_totals(per_source.roots.select("digest", F.col("tree").alias("source_tree")), ["source_tree"],
-                                     {"position": F.lit(1)}), "manifest-subroots")
-    whole = build_trees(subroots.select(F.lit(0).alias("tree"), "position", F.lit(count).alias("nodes"), "digest", "source_tree"), count)
+                                     {"position": F.lit(1)}).withColumns({"tree": F.lit(0), "nodes": F.lit(count)}), "manifest-subroots")
+    whole = build_trees(subroots, count)
     root = whole.roots.select("digest").first()
     nothing = F.array().cast("array<struct<left:string,right:string>>")
     top = whole.roots.select("tree", nothing.alias("path"))
