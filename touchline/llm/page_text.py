@@ -193,18 +193,19 @@ def _site_templates(pages: DataFrame, many: int) -> DataFrame:
     def hashes(texts: pd.Series) -> pd.Series:
         return texts.map(element_hashes)
 
-    elements = staged(pages.where("_host is not null and _page is not null").select("_host", "_page", F.explode(hashes("_html")).alias("element")), "page-elements")
-    repeated = (elements.distinct().groupBy("_host", "element").agg(F.count("*").alias("pages")).where(F.col("pages") >= many)
-                .drop("pages"))
-    return elements.distinct().join(repeated, ["_host", "element"]).groupBy("_host", "_page").agg(F.collect_list("element").alias("_template"))
+    different = staged(pages.where("_host is not null and _page is not null").select("_host", "_page", hashes("_html").alias("elements"))
+                       .groupBy("_host", "_page").agg(F.first("elements").alias("elements")), "page-elements")
+    elements = different.select("_host", "_page", F.explode("elements").alias("element"))
+    repeated = elements.groupBy("_host", "element").agg(F.count("*").alias("pages")).where(F.col("pages") >= many).drop("pages")
+    return elements.join(repeated, ["_host", "element"]).groupBy("_host", "_page").agg(F.collect_list("element").alias("_template"))
 
 
 def extract_text(pages: DataFrame, many: int = MANY_PAGES) -> DataFrame:
     """Replace ``html`` by ``text``, the main text of each row of ``pages`` (url, html, ...), and its length ``n_chars``."""
     kept = [c for c in pages.columns if c.lower() not in ("text", "n_chars", "html")]
+    host = F.nullif(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]+)", 1)), F.lit(""))
     rows = pages.select(*(F.col(f"`{c}`") for c in kept), F.col("html").cast("string").alias("_html"),
-                        F.lower(F.regexp_extract(F.col("url").cast("string"), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]+)", 1)).alias("_host"),
-                        F.xxhash64("html").alias("_page")).withColumn("_host", F.nullif("_host", F.lit("")))
+                        F.when(host.isNotNull(), F.xxhash64(host)).alias("_host"), F.xxhash64("html").alias("_page"))
 
     @F.pandas_udf(StringType())
     def texts(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
