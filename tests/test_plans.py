@@ -38,6 +38,15 @@ def test_track_windows_use_time_chunks(spark, sf0001, name):
     assert numbering and all("_chunk" in m.group(2) for m in numbering)
 
 
+@pytest.mark.parametrize("name, scans", [("kinematics_job", 1), ("displacement", 1), ("zone_event_job", 1), ("possession_event_job", 0)])
+def test_archive_is_scanned_once(spark, sf0001, name, scans):
+    """Possession reads positions that the query itself has written, so no scan is left in the result's own plan."""
+    result = getattr(events, name)(spark, sf0001)
+    result.collect()
+    final = plan_text(result).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet [^\n]*tracking_samples", final)) == scans
+
+
 def test_match_filter_and_pruning_reach_the_scan(spark, sf0001):
     # With positions already cached in the session, Spark reads the cache instead; in a fresh
     # session the match filter must reach the archive scan.

@@ -26,14 +26,20 @@ TRACK_KEYS = ["match_id", "object_id"]
 TRACK_ORDER = ["ts", "seq"]
 CHUNK_SECONDS = 300
 CHUNK = "_chunk"
+NO_TIME = -(1 << 40)
 
 
 def time_chunk(ts, seconds: int | None = None) -> Column:
     """Index of the fixed-length slice of event time a timestamp falls in
-    (``CHUNK_SECONDS`` long unless given)."""
+    (``CHUNK_SECONDS`` long unless given).
+
+    Rows without a time share a chunk before all others. As a chunk is never null, joins on it add no
+    filter, and the branches of a track helper can share one shuffle.
+    """
     seconds = seconds or CHUNK_SECONDS
     t = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(t) / F.lit(seconds * 1_000_000)).cast("long")
+    slice_index = F.floor(F.unix_micros(t) / F.lit(seconds * 1_000_000)).cast("long")
+    return F.coalesce(slice_index, F.lit(NO_TIME).cast("long"))
 
 
 def add_chunk(df: DataFrame, ts: str = "ts", seconds: int | None = None) -> DataFrame:

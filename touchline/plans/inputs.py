@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators.asof import ball_player_asof, nearest_player, objects_of_type, players_near_ball
-from touchline.session import use_utc
+from touchline.session import delete_work_dir, new_work_dir, use_utc
 from touchline.sources.archive import archive_positions
 from touchline.sources.changelog import current_matches, current_roster
 from touchline.sources.tables import read_table
@@ -16,7 +17,12 @@ from touchline.sources.tables import read_table
 
 @dataclass
 class Archive:
-    """Lazily built relations of one archive folder."""
+    """Lazily built relations of one archive folder.
+
+    What a query needs several times is written once to a run folder below the checkpoint folder, so the archive
+    itself is scanned once. Used as a context manager, the archive deletes its run folder at the end;
+    without, the folder stays for results that are read later.
+    """
 
     spark: SparkSession
     root: str
@@ -24,6 +30,22 @@ class Archive:
     def __post_init__(self):
         use_utc(self.spark)
 
+    def __enter__(self) -> Archive:
+        return self
+
+    def __exit__(self, *_) -> None:
+        if "run_folder" in self.__dict__:
+            delete_work_dir(self.spark, self.run_folder)
+
+    @cached_property
+    def run_folder(self) -> str:
+        return new_work_dir(self.spark, "archive-run")
+
+    def saved(self, df: DataFrame, name: str) -> DataFrame:
+        """``df``, computed once into the run folder and read from there."""
+        df.write.parquet(f"{self.run_folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.run_folder}/{name}")
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
@@ -49,10 +71,15 @@ class Archive:
     def positions(self) -> DataFrame:
         """Usable positions, null height read as 0, with the pitch size attached.
 
-        Not persisted: a cache would outlive the query and hide files that arrive later.
-        Branches of one query that need the same exchange share it.
+        Not persisted: a cache would outlive the query and hide files that arrive later. A sample without
+        an object belongs to no track; as none is left, the branches of the track helpers share one scan.
         """
-        return archive_positions(self.samples, self.matches, zero_z=True, keep_pitch=True)
+        return archive_positions(self.samples.filter(F.col("object_id").isNotNull()), self.matches, zero_z=True, keep_pitch=True)
+
+    @cached_property
+    def saved_positions(self) -> DataFrame:
+        """Positions for the lookups around the ball, which read them in several branches."""
+        return self.saved(self.positions.select("match_id", "object_id", "ts", "seq", "x", "y", "z"), "positions")
 
     def tracks(self, *types: int) -> DataFrame:
         """Positions of the objects with one of these roster types.
@@ -69,7 +96,8 @@ class Archive:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return ball_player_asof(self.positions, self.balls)
+        positions = self.saved_positions
+        return ball_player_asof(positions, objects_of_type(positions, self.roster, [0]))
 
     def near(self, radius: float = 3.0, tolerance_seconds: float | None = None) -> DataFrame:
         return players_near_ball(self.pairs, radius, tolerance_seconds)
@@ -77,4 +105,4 @@ class Archive:
     @cached_property
     def nearest(self) -> DataFrame:
         """Nearest-player records: one row per ball sample with a holder."""
-        return nearest_player(self.near())
+        return self.saved(nearest_player(self.near()), "nearest")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+_made: set[str] = set()
+
 
 def build_session(master: str | None = None, app_name: str = "touchline",
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -56,6 +57,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run."""
     root = checkpoint_root(spark)
     path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    _made.add(path)
     return path
+
+
+def delete_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`new_work_dir` made in this process."""
+    if path not in _made:
+        raise ValueError("only folders made by new_work_dir in this process can be deleted")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.discard(path)

@@ -7,7 +7,7 @@ in the same exchange that the track windows downstream reuse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.timefmt import event_time_from_offset
@@ -70,7 +70,7 @@ def list_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def read_property_files(spark: SparkSession, glob: str) -> DataFrame:
     """(file_path, body): the whole text of each match property file."""
-    return (spark.read.option("wholetext", "true").text(glob)
+    return (spark.read.text(glob, wholetext=True)
             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body")))
 
 
@@ -112,18 +112,37 @@ def match_config_scan(properties: DataFrame) -> DataFrame:
         property_value(body, "fPitchYSizeMeters").try_cast("double").alias("pitch_width"))
 
 
+def _bytes_before(files: DataFrame) -> DataFrame:
+    """Each file's number of bytes in all files before it, in order of path.
+
+    Sizes are summed within a folder and then over folders, so no task orders the whole listing.
+    """
+    folder = F.regexp_extract("file_path", r"^(.*)[/\\\\]", 1)
+    files = files.withColumn("_folder", folder)
+    earlier = Window.partitionBy("_folder").orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    folders = files.groupBy("_folder").agg(F.sum("file_size").alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_folder").rowsBetween(Window.unboundedPreceding, -1))
+    return (files.withColumn("_within", F.coalesce(F.sum("file_size").over(earlier), F.lit(0)))
+            .join(folders.select("_folder", F.coalesce(before, F.lit(0)).alias("_before")), "_folder")
+            .select(F.col("file_path").alias("_file"), (F.col("_before") + F.col("_within")).alias("_bytes_before")))
+
+
 def tracking_csv_scan(spark: SparkSession, glob: str) -> DataFrame:
     """Read per-object tracking CSVs into the samples layout.
 
-    Rows are tagged with the match of their folder; ``seq`` is a stable hash of
-    the file and the row, so a file read twice yields copies with equal seq.
+    ``seq`` is unique and follows the order of lines: it adds the bytes of all files before, the
+    start of the line's split, and the line's place in the split. A split has at least as many bytes as lines,
+    so a file read in several splits keeps its order, and reruns agree while no file changes.
     """
     raw = (spark.read.schema(TRACKING_CSV).option("header", "true").csv(glob)
-           .withColumn("file_path", F.col("_metadata.file_path")))
+           .select("*", "_metadata.file_path", F.col("_metadata.file_block_start").alias("_start"))
+           .withColumn("_read", F.monotonically_increasing_id()))
+    place = F.row_number().over(Window.partitionBy("file_path", "_start").orderBy("_read"))
+    sizes = spark.read.format("binaryFile").load(glob).select("_metadata.file_path", "_metadata.file_size")
+    lines = raw.withColumn("_place", place).join(_bytes_before(sizes), F.col("file_path") == F.col("_file"))
     match_id, _, _ = parse_tracking_path("file_path")
-    return raw.select(
-        match_id.alias("match_id"),
-        F.xxhash64("file_path", "Timestamp", "X", "Y", "Z", "ID").alias("seq"),
+    return lines.select(
+        match_id.alias("match_id"), (F.col("_bytes_before") + F.col("_start") + F.col("_place")).alias("seq"),
         F.col("Timestamp").alias("offset_ms"), F.col("ID").alias("object_id"),
         F.col("X").alias("x"), F.col("Y").alias("y"), F.col("Z").alias("z"), "file_path")
 
@@ -134,12 +153,12 @@ def _with_kickoff(samples: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def archive_positions(samples: DataFrame, matches: DataFrame, zero_z: bool = True,
-                      keep_pitch: bool = False) -> DataFrame:
+                      keep_pitch: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Usable archive samples as positions(match_id, object_id, ts, seq, x, y, z).
 
     A sample is usable if its match is current and x and y are present; copies
     of a seq count once; ``ts`` is kick-off plus the offset. With ``zero_z`` a
-    missing height reads as 0. The result is hash-partitioned by
+    missing height reads as 0; ``extra`` names further columns to keep. The result is hash-partitioned by
     (match_id, object_id, time chunk) and carries the chunk column, which the
     track helpers reuse without another shuffle.
     """
@@ -148,7 +167,7 @@ def archive_positions(samples: DataFrame, matches: DataFrame, zero_z: bool = Tru
     if zero_z:
         kept = kept.withColumn("z", F.coalesce(F.col("z"), F.lit(0.0)))
     kept = kept.withColumn(CHUNK, time_chunk("ts"))
-    cols = ["match_id", "object_id", "ts", "seq", "x", "y", "z", "offset_ms", CHUNK]
+    cols = ["match_id", "object_id", "ts", "seq", "x", "y", "z", "offset_ms", CHUNK, *extra]
     if keep_pitch:
         cols += ["pitch_length", "pitch_width"]
     return (kept.select(*cols)
