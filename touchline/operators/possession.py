@@ -86,12 +86,12 @@ def possession_changes(winners: DataFrame) -> DataFrame:
                     "object_id", object_key().alias("object_key"), "batch_id", "batch_start"))
 
 
-def possession_events(changes: DataFrame, roster: DataFrame) -> DataFrame:
-    """Changes with the new holder's name, alias and type (unrostered holders dropped)."""
+def possession_events(changes: DataFrame, roster: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Changes with the new holder's name, alias and type (unrostered holders dropped), and the columns ``extra``."""
     r = roster.select("match_id", "object_id", "name", "alias", "object_type")
     return (changes.join(r, ["match_id", "object_id"], "inner")
             .select("match_id", "ts", "event_type", "object_id", "object_key",
-                    "name", "alias", "object_type"))
+                    "name", "alias", "object_type", *extra))
 
 
 def changes_from_nearest(nearest: DataFrame, mode: str = "time") -> DataFrame:

@@ -1,16 +1,6 @@
 """Stateful stream functions for ``applyInPandasWithState``.
 
-Rows reach a group unsorted and spread over micro-batches. Each function keeps
-a buffer of unreleased rows in its state, releases the rows whose event time
-the watermark has passed in (ts, seq) order - dropping re-delivered copies,
-which share a payload hash - and sets an event-time timeout so a buffer is
-flushed even when its group receives no new rows. Released rows update the
-group's running state (previous samples, flags, latest positions, holder).
-
-All times are microseconds since the epoch (``ts_us``). Per-group work is
-vectorised with numpy where the computation allows; the nearest-player and
-possession state machines step through released rows in order, which is the
-sequential definition of those operators, over one match at a time.
+Rows reach a group unsorted and spread over micro-batches. All times are microseconds since the epoch (``ts_us``).
 """
 
 from __future__ import annotations
@@ -25,296 +15,33 @@ from pyspark import cloudpickle
 # no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-INITIAL_FLAGS = [0, -1, 0, 0, 0, 0]  # ISONPITCH, ISPITCHLEFT, boxes, goals
-CAPACITY = 25
-THRESHOLD = 0.5
-RADIUS = 3.0
-
-
-def _empty(columns: dict[str, str]) -> pd.DataFrame:
-    return pd.DataFrame({c: pd.Series(dtype=t) for c, t in columns.items()})
-
-
-DTYPES = {"ts_us": "int64", "seq": "int64", "h": "int64", "object_id": "int32", "is_ball": "bool",
-          "x": "float64", "y": "float64", "z": "float64",
-          **{f"f{i}": "int32" for i in range(6)}}
-
-
-def _typed(frame: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
-    """The buffer columns with their fixed dtypes (empty state arrays come back untyped)."""
-    return frame[columns].astype({c: DTYPES[c] for c in columns})
-
-
-def _combine(buffer: pd.DataFrame, new: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
-    parts = [_typed(f, columns) for f in (buffer, new) if len(f)]
-    return pd.concat(parts, ignore_index=True) if parts else _typed(buffer, columns)
-
-
-def _release(buffer: pd.DataFrame, watermark_us: int):
-    """Split a buffer into rows ready for release (sorted, de-duplicated) and the rest."""
-    ready = buffer[buffer["ts_us"] < watermark_us].sort_values(["ts_us", "seq"], kind="stable")
-    ready = ready.drop_duplicates(subset=["h"], keep="first")
-    rest = buffer[buffer["ts_us"] >= watermark_us]
-    return ready, rest
-
-
-def _incoming(pdfs, columns: list[str], watermark_us: int) -> pd.DataFrame:
-    parts = [_typed(p, columns) for p in pdfs if len(p)]
-    if not parts:
-        return _typed(pd.DataFrame({c: [] for c in columns}), columns)
-    new = pd.concat(parts, ignore_index=True)
-    if watermark_us > 0:
-        new = new[new["ts_us"] >= watermark_us]  # behind the watermark: late, or a re-delivery
-    return new
-
-
-def _buffer_from_state(values: tuple, columns: list[str], offset: int) -> pd.DataFrame:
-    frame = pd.DataFrame({c: list(values[offset + i] or []) for i, c in enumerate(columns)})
-    return _typed(frame, columns)
-
-
-def _buffer_to_state(buffer: pd.DataFrame, columns: list[str]) -> list:
-    typed = _typed(buffer, columns)
-    return [typed[c].tolist() for c in columns]
-
-
-def _set_timeout(state, rest: pd.DataFrame) -> None:
-    if len(rest):
-        state.setTimeoutTimestamp(int(rest["ts_us"].min() // 1000) + 1)
-
-
-# ---------------------------------------------------------------- zone events
-ZONE_IN = ["ts_us", "seq", "h", "f0", "f1", "f2", "f3", "f4", "f5"]
-ZONE_STATE = ("buf_ts array<bigint>, buf_seq array<bigint>, buf_h array<bigint>, "
-              + ", ".join(f"buf_f{i} array<int>" for i in range(6))
-              + ", " + ", ".join(f"last_f{i} int" for i in range(6)))
-ZONE_OUT = "match_id bigint, object_id int, ts_us bigint, seq bigint, flag int, event_state int"
-
-
-def zone_event_state(key, pdfs, state):
-    """Flag changes along one ball track, against the seeded initial values."""
-    match_id, object_id = int(key[0]), int(key[1])
-    wm = state.getCurrentWatermarkMs() * 1000
-    if state.exists:
-        s = state.get
-        buffer = _buffer_from_state(s, ZONE_IN, 0)
-        last = [int(v) for v in s[9:15]]
-    else:
-        buffer, last = _typed(pd.DataFrame({c: [] for c in ZONE_IN}), ZONE_IN), list(INITIAL_FLAGS)
-    new = _incoming(pdfs, ZONE_IN, wm)
-    buffer = _combine(buffer, new, ZONE_IN)
-    ready, rest = _release(buffer, wm)
-    out = []
-    if len(ready):
-        flags = ready[[f"f{i}" for i in range(6)]].to_numpy(dtype=np.int64)
-        before = np.vstack([np.asarray(last, dtype=np.int64)[None, :], flags[:-1]])
-        rows, cols = np.nonzero(flags != before)
-        out.append(pd.DataFrame({
-            "match_id": match_id, "object_id": object_id,
-            "ts_us": ready["ts_us"].to_numpy()[rows].astype(np.int64),
-            "seq": ready["seq"].to_numpy()[rows].astype(np.int64),
-            "flag": cols.astype(np.int32), "event_state": flags[rows, cols].astype(np.int32)}))
-        last = [int(v) for v in flags[-1]]
-    state.update(tuple(_buffer_to_state(rest, ZONE_IN) + last))
-    _set_timeout(state, rest)
-    yield pd.concat(out, ignore_index=True) if out else _empty(
-        {"match_id": "int64", "object_id": "int32", "ts_us": "int64", "seq": "int64",
-         "flag": "int32", "event_state": "int32"})
-
-
-# ----------------------------------------------------------------- kinematics
-KIN_IN = ["ts_us", "seq", "h", "x", "y", "z"]
-KIN_STATE = ("buf_ts array<bigint>, buf_seq array<bigint>, buf_h array<bigint>, buf_x array<double>, "
-             "buf_y array<double>, buf_z array<double>, tail_ts array<bigint>, tail_x array<double>, "
-             "tail_y array<double>, tail_z array<double>")
-KIN_OUT = ("match_id bigint, object_id int, ts_us bigint, seq bigint, dx double, dy double, dz double, "
-           "distance double, velocity double, acceleration double")
-
-
-def kinematics_state(key, pdfs, state):
-    """Kinematics along one track, holding the last two released samples."""
-    match_id, object_id = int(key[0]), int(key[1])
-    wm = state.getCurrentWatermarkMs() * 1000
-    if state.exists:
-        s = state.get
-        buffer = _buffer_from_state(s, KIN_IN, 0)
-        tail = pd.DataFrame({"ts_us": np.asarray(s[6], dtype=np.int64), "x": np.asarray(s[7], dtype=float),
-                             "y": np.asarray(s[8], dtype=float), "z": np.asarray(s[9], dtype=float)})
-    else:
-        buffer = _typed(pd.DataFrame({c: [] for c in KIN_IN}), KIN_IN)
-        tail = pd.DataFrame({"ts_us": np.zeros(0, np.int64), "x": [], "y": [], "z": []})
-    new = _incoming(pdfs, KIN_IN, wm)
-    buffer = _combine(buffer, new, KIN_IN)
-    ready, rest = _release(buffer, wm)
-    out = _empty({"match_id": "int64", "object_id": "int32", "ts_us": "int64", "seq": "int64",
-                  "dx": "float64", "dy": "float64", "dz": "float64", "distance": "float64",
-                  "velocity": "float64", "acceleration": "float64"})
-    if len(ready):
-        k = len(tail)
-        t = np.concatenate([tail["ts_us"].to_numpy(np.int64), ready["ts_us"].to_numpy(np.int64)])
-        xyz = np.column_stack([np.concatenate([tail[c].to_numpy(float), ready[c].to_numpy(float)])
-                               for c in ["x", "y", "z"]])
-        d = np.diff(xyz, axis=0)
-        dist = np.sqrt((d * d).sum(axis=1))
-        dt = np.diff(t) / 1e6
-        with np.errstate(divide="ignore", invalid="ignore"):
-            vel = np.where(dt > 0, dist / np.where(dt > 0, dt, 1.0), np.nan)
-            acc = np.full(len(vel), np.nan)
-            acc[1:] = np.where((dt[1:] > 0) & ~np.isnan(vel[1:]) & ~np.isnan(vel[:-1]),
-                               (vel[1:] - vel[:-1]) / np.where(dt[1:] > 0, dt[1:], 1.0), np.nan)
-        # step i ends at combined row i + 1; a row is emitted from the third sample on
-        idx = np.arange(len(ready)) + k          # combined index of each released row
-        emit = idx >= 2
-        step = idx[emit] - 1
-        out = pd.DataFrame({
-            "match_id": match_id, "object_id": object_id,
-            "ts_us": ready["ts_us"].to_numpy(np.int64)[emit], "seq": ready["seq"].to_numpy(np.int64)[emit],
-            "dx": d[step, 0], "dy": d[step, 1], "dz": d[step, 2], "distance": dist[step],
-            "velocity": vel[step], "acceleration": acc[step]})
-        tail = pd.DataFrame({"ts_us": t[-2:], "x": xyz[-2:, 0], "y": xyz[-2:, 1], "z": xyz[-2:, 2]})
-    state.update(tuple(_buffer_to_state(rest, KIN_IN) + [tail["ts_us"].tolist(), tail["x"].tolist(),
-                                                         tail["y"].tolist(), tail["z"].tolist()]))
-    _set_timeout(state, rest)
-    yield out
-
-
-# ------------------------------------------------- nearest player, possession
-MATCH_IN = ["ts_us", "seq", "h", "object_id", "is_ball", "x", "y", "z"]
-MATCH_STATE = ("buf_ts array<bigint>, buf_seq array<bigint>, buf_h array<bigint>, buf_obj array<int>, "
-               "buf_ball array<boolean>, buf_x array<double>, buf_y array<double>, buf_z array<double>, "
-               "pos_obj array<int>, pos_ts array<bigint>, pos_seq array<bigint>, pos_x array<double>, "
-               "pos_y array<double>, pos_z array<double>, "
-               "cur_batch bigint, cur_ids array<int>, cur_counts array<bigint>, cur_first array<bigint>, "
-               "cur_n bigint, cur_last_ts bigint, last_winner int")
-NEAREST_OUT = ("match_id bigint, object_id int, ts_us bigint, seq bigint, x double, y double, z double, "
-               "ball_ts_us bigint, ball_seq bigint, distance double")
-CHANGE_OUT = "match_id bigint, ts_us bigint, object_id int, batch_id bigint"
-
-
-class _Possession:
-    """One match's open one-second batch and its last winner."""
-
-    def __init__(self, batch, ids, counts, first, n, last_ts, winner):
-        self.batch, self.n, self.last_ts, self.winner = batch, n, last_ts, winner
-        self.counts = {int(i): [int(c), int(f)] for i, c, f in zip(ids, counts, first)}
-
-    def add(self, batch_id, holder, holder_ts, changes, match_id):
-        if self.batch != batch_id:
-            self.close(changes, match_id)
-            self.batch = batch_id
-        entry = self.counts.setdefault(holder, [0, self.n])
-        entry[0] += 1
-        self.n += 1
-        self.last_ts = holder_ts
-
-    def close(self, changes, match_id):
-        if self.batch >= 0 and self.counts:
-            # most records; ties to the holder whose first record came latest
-            holder, (count, _) = max(self.counts.items(), key=lambda kv: (kv[1][0], kv[1][1]))
-            if count / CAPACITY >= THRESHOLD and holder != self.winner:
-                changes.append((match_id, self.last_ts, holder, self.batch))
-            if count / CAPACITY >= THRESHOLD:
-                self.winner = holder
-        self.batch, self.counts, self.n, self.last_ts = -1, {}, 0, -1
-
-    def state(self):
-        ids = list(self.counts)
-        return [self.batch, ids, [self.counts[i][0] for i in ids], [self.counts[i][1] for i in ids],
-                self.n, self.last_ts, self.winner]
-
-
-def _match_state(key, pdfs, state, emit: str):
-    match_id = int(key[0])
-    wm = state.getCurrentWatermarkMs() * 1000
-    if state.exists:
-        s = state.get
-        buffer = _buffer_from_state(s, MATCH_IN, 0)
-        latest = {int(o): (int(t), int(q), float(x), float(y), float(z))
-                  for o, t, q, x, y, z in zip(s[8], s[9], s[10], s[11], s[12], s[13])}
-        poss = _Possession(s[14], s[15], s[16], s[17], s[18], s[19], s[20])
-    else:
-        buffer, latest = _typed(pd.DataFrame({c: [] for c in MATCH_IN}), MATCH_IN), {}
-        poss = _Possession(-1, [], [], [], 0, -1, -1)
-    new = _incoming(pdfs, MATCH_IN, wm)
-    buffer = _combine(buffer, new, MATCH_IN)
-    ready, rest = _release(buffer, wm)
-    nearest, changes = [], []
-    for ts, seq, obj, is_ball, x, y, z in zip(ready["ts_us"].to_numpy(np.int64), ready["seq"].to_numpy(np.int64),
-                                              ready["object_id"].to_numpy(), ready["is_ball"].to_numpy(),
-                                              ready["x"].to_numpy(float), ready["y"].to_numpy(float),
-                                              ready["z"].to_numpy(float)):
-        obj = int(obj)
-        latest[obj] = (int(ts), int(seq), float(x), float(y), float(z))
-        if not bool(is_ball):
-            continue
-        best = None
-        for o, (pt, pq, px, py, pz) in latest.items():
-            if o == obj:
-                continue
-            d = ((x - px) ** 2 + (y - py) ** 2 + (z - pz) ** 2) ** 0.5
-            if d < RADIUS and (best is None or (d, o) < (best[0], best[1])):
-                best = (d, o, pt, pq, px, py, pz)
-        if best is None:
-            continue
-        d, o, pt, pq, px, py, pz = best
-        nearest.append((match_id, o, pt, pq, px, py, pz, int(ts), int(seq), d))
-        poss.add(int(ts) // 1_000_000, o, pt, changes, match_id)
-    if poss.batch >= 0 and wm >= (poss.batch + 1) * 1_000_000:
-        poss.close(changes, match_id)
-    pos_items = sorted(latest.items())
-    state.update(tuple(_buffer_to_state(rest, MATCH_IN)
-                       + [[o for o, _ in pos_items]] + [[v[i] for _, v in pos_items] for i in range(5)]
-                       + poss.state()))
-    if len(rest):
-        _set_timeout(state, rest)
-    elif poss.batch >= 0:
-        state.setTimeoutTimestamp((poss.batch + 1) * 1000)
-    if emit == "nearest":
-        cols = ["match_id", "object_id", "ts_us", "seq", "x", "y", "z", "ball_ts_us", "ball_seq", "distance"]
-        frame = pd.DataFrame(nearest, columns=cols)
-        yield frame.astype({"match_id": "int64", "object_id": "int32", "ts_us": "int64", "seq": "int64",
-                            "ball_ts_us": "int64", "ball_seq": "int64"})
-    else:
-        frame = pd.DataFrame(changes, columns=["match_id", "ts_us", "object_id", "batch_id"])
-        yield frame.astype({"match_id": "int64", "ts_us": "int64", "object_id": "int32", "batch_id": "int64"})
-
-
-def nearest_player_state(key, pdfs, state):
-    """Nearest object within 3 m for every released ball sample of one match."""
-    yield from _match_state(key, pdfs, state, "nearest")
-
-
-def possession_state(key, pdfs, state):
-    """Possession changes of one match: nearest records, one-second votes, holder."""
-    yield from _match_state(key, pdfs, state, "changes")
-
-
 # ------------------------------------------------------------ latest position
 LATEST_IN = ["ts_us", "seq", "h", "x", "y", "z"]
-LATEST_STATE = "ts_us bigint, seq bigint, h bigint, x double, y double, z double"
+LATEST_STATE = "ts_us bigint, seq bigint, x double, y double, z double, copies array<bigint>"
 LATEST_OUT = "match_id bigint, object_id int, ts_us bigint, seq bigint, x double, y double, z double"
 
 
 def latest_position_state(key, pdfs, state):
-    """The sample with the largest (ts, seq) of one track; re-deliveries of it are ignored."""
-    match_id, object_id = int(key[0]), int(key[1])
-    parts = [p[LATEST_IN] for p in pdfs if len(p)]
+    """The sample with the largest (ts, seq) of one track.
+
+    The hashes of all samples at the latest time are kept, so a copy of any of them that comes later changes nothing.
+    """
     best = tuple(state.get) if state.exists else None
-    changed = False
-    if parts:
-        new = pd.concat(parts, ignore_index=True).sort_values(["ts_us", "seq"], kind="stable")
-        new = new.drop_duplicates(subset=["h"], keep="first")
-        if best is not None:
-            new = new[new["h"] != best[2]]
-        if len(new):
-            last = new.iloc[-1]
-            cand = (int(last["ts_us"]), int(last["seq"]), int(last["h"]), float(last["x"]), float(last["y"]),
-                    float(last["z"]))
-            if best is None or (cand[0], cand[1]) > (best[0], best[1]):
-                best, changed = cand, True
+    rows = []
+    new = pd.concat([p[LATEST_IN] for p in pdfs], ignore_index=True)
     if best is not None:
+        new = new[(new["ts_us"] > best[0]) | (new["ts_us"] == best[0]) & ~new["h"].isin(best[5])]
+    if len(new):
+        new = new[new["ts_us"] == new["ts_us"].max()].sort_values("seq", kind="stable").drop_duplicates("h", keep="first")
+        last, copies = new.iloc[-1], new["h"].tolist()
+        if best is not None and best[0] == int(last["ts_us"]):
+            copies += best[5]
+        if best is None or (int(last["ts_us"]), int(last["seq"])) > best[:2]:
+            best = (int(last["ts_us"]), int(last["seq"]), float(last["x"]), float(last["y"]), float(last["z"]), copies)
+            rows = [(int(key[0]), int(key[1]), *best[:5])]
+        else:
+            best = (*best[:5], copies)
         state.update(best)
-    rows = [(match_id, object_id, best[0], best[1], best[3], best[4], best[5])] if changed else []
     frame = pd.DataFrame(rows, columns=["match_id", "object_id", "ts_us", "seq", "x", "y", "z"])
     yield frame.astype({"match_id": "int64", "object_id": "int32", "ts_us": "int64", "seq": "int64"})
 

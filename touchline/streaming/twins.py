@@ -54,12 +54,16 @@ def feed_nearest(spark: SparkSession, root: str) -> DataFrame:
     return asof.nearest_player(asof.players_near_ball(pairs)).select(*asof.NEAREST_COLUMNS)
 
 
-def feed_possession_events(spark: SparkSession, root: str) -> DataFrame:
+def feed_possession_events(spark: SparkSession, root: str, mode: str = "time") -> DataFrame:
     _, roster = _meta(spark, root)
-    changes = possession.changes_from_nearest(feed_nearest(spark, root))
+    changes = possession.changes_from_nearest(feed_nearest(spark, root), mode)
     return possession.possession_events(changes, roster)
 
 
+def feed_possession_count_events(spark: SparkSession, root: str) -> DataFrame:
+    return feed_possession_events(spark, root, "count")
+
+
 def feed_possession_counts(spark: SparkSession, root: str) -> DataFrame:
     b = possession.possession_batches(feed_nearest(spark, root))
     return b.groupBy("match_id", F.col("batch_start").alias("window_start"), "object_id").agg(
