@@ -129,7 +129,8 @@ class Rounds:
         detailed, timed = bool(want & {"board", "published"}), bool(want & {"board", "published", "possession_counts"})
         tails = self._state(last, "tails")
         samples = tails.unionByName(released)
-        state["tails"] = _last_samples(samples)
+        if clock is not None:
+            state["tails"] = _last_samples(samples)
         balls = asof.ball_samples(released, self.roster)
         if "zone_flags" in want:
             names = self.roster.select("match_id", "object_id", "name")
@@ -161,6 +162,8 @@ class Rounds:
             both = previous.unionByName(winners)
             changes = possession.possession_changes(both).filter("batch_id >= 0")
             found[output] = self._write(output, batch_id, possession.possession_events(changes, self.roster, ("batch_start", "batch_id")))
+            if clock is None:
+                continue
             # The carried winner gets a number before all others of the next round.
             columns = [c.name for c in previous.schema if c.name != "match_id"]
             state[f"winner_{mode}"] = both.groupBy("match_id").agg(
