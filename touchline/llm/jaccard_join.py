@@ -33,8 +33,9 @@ from touchline.llm.textarrays import mix, shingle_sets
 
 SKETCH_BITS = 20
 PARITY_BITS = 256
-BLOCK_ENDS = (0.2, 1.0)  # shares of the hash range; the first block alone rules out most pairs of unlike texts
-LEADING = 8
+SET_PARITY_BITS = 4096
+BLOCK_ENDS = (0.5, 1.0)  # shares of the hash range
+LEADING = 4
 NEIGHBOURS = 16
 _MEMBER = ("node", "size", "position", "component", "parity")
 _SLICES = 64
@@ -87,9 +88,9 @@ def common_ngram_levels(texts: DataFrame, width: int) -> np.ndarray:
     return np.ceil(np.log2(ratio + 1)).astype(np.uint8)
 
 
-def _parity(grams: np.ndarray) -> np.ndarray:
-    """For each of 256 hash classes, one bit that tells whether it holds an odd number of the n-grams."""
-    odd = np.bincount((grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+def _parity(grams: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` hash classes, one bit that tells whether it holds an odd number of the n-grams."""
+    odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -122,7 +123,7 @@ def ngram_prefixes(texts: DataFrame, width: int, percent: int, levels: np.ndarra
                 order = np.argsort((level << np.uint64(57)) | (grams >> np.uint64(7)), kind="stable")[:keep]
                 sizes.append(n)
                 nodes.append(_node(grams))
-                parities.append(_parity(grams).tolist())
+                parities.append(_parity(grams, PARITY_BITS).tolist())
                 firsts.append(grams[order])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
@@ -134,7 +135,7 @@ def ngram_prefixes(texts: DataFrame, width: int, percent: int, levels: np.ndarra
 
 
 def ngram_blocks(rows: DataFrame, width: int) -> DataFrame:
-    """(node, size, block_0, block_1, ...): every distinct n-gram hash of each text, cut by hash range."""
+    """(node, size, parity, block_0, block_1, ...): 4096 parity bits and every distinct n-gram hash of each text, cut by hash range."""
     cuts = [np.uint64(end * 2.0**64) for end in BLOCK_ENDS[:-1]]
     names = [f"block_{k}" for k in range(len(BLOCK_ENDS))]
 
@@ -144,9 +145,10 @@ def ngram_blocks(rows: DataFrame, width: int) -> DataFrame:
             parts = [np.split(grams, np.searchsorted(grams, cuts)) for grams in sets]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(map(_node, sets)), pa.int64()), pa.array(list(map(len, sets)), pa.int64()),
-                 *(_lists([part[k] for part in parts]) for k in range(len(names)))], ["node", "size", *names])
+                 pa.array([_parity(grams, SET_PARITY_BITS).tolist() for grams in sets], pa.list_(pa.int64())),
+                 *(_lists([part[k] for part in parts]) for k in range(len(names)))], ["node", "size", "parity", *names])
 
-    return rows.mapInArrow(blocks, "node bigint, size bigint, " + ", ".join(f"{n} array<bigint>" for n in names))
+    return rows.mapInArrow(blocks, "node bigint, size bigint, parity array<bigint>, " + ", ".join(f"{n} array<bigint>" for n in names))
 
 
 def _once(rows: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -169,21 +171,32 @@ class _Incidence:
         wanted = id_list(self.firsts.join(nodes, "node", "left_semi").select("row_key"), "compared-rows")
         rows = _once(self.texts.join(wanted, "row_key", "left_semi"), self.repeated)
         sets = staged(ngram_blocks(rows, self.width), "ngram-blocks")
+        pairs = id_list(self._close_pairs(pairs, sets), "close-pairs")
         for k in range(len(BLOCK_ENDS)):
             pairs = id_list(self._add_block(pairs, sets, k), "summed-pairs")
         return pairs.select("a", "b")
 
+    def _close_pairs(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs whose parity bits allow the threshold, with their sizes; n-grams need to move for these alone."""
+        for side in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
+                                           F.col("parity").alias(f"parity_{side}")), side)
+        differing = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                                F.lit(0), lambda total, bits: total + bits)
+        both = F.col("size_a") + F.col("size_b")
+        return pairs.where(differing * (100 + self.percent) <= both * (100 - self.percent)).select(
+            "a", "b", both.alias("sizes"), F.col("size_a").alias("left_a"), F.col("size_b").alias("left_b"), F.lit(0).alias("overlap"))
+
     def _add_block(self, pairs: DataFrame, sets: DataFrame, k: int) -> DataFrame:
         """Add the overlaps in block ``k`` to those before; drop pairs that can't reach the threshold any more."""
-        for side in ("a", "b"):
-            block = sets.select(F.col("node").alias(side), F.col(f"block_{k}").alias(f"block_{side}"),
-                                *([F.col("size").alias(f"size_{side}"), F.col("size").alias(f"left_{side}")] if k == 0 else []))
-            pairs = pairs.join(block, side)
-        before = F.col("overlap") if k else F.lit(0)
-        summed = pairs.select("a", "b", "size_a", "size_b", *((F.col(f"left_{s}") - F.size(f"block_{s}")).alias(f"left_{s}") for s in "ab"),
-                              (before + F.size(F.array_intersect("block_a", "block_b"))).alias("overlap"))
+        block = sets.select("node", F.col(f"block_{k}").alias("block"))
+        others = id_list(pairs.select(F.col("b").alias("node")), "summed-nodes")
+        rows = pairs.join(block.toDF("a", "block_a"), "a").join(
+            block.join(others, "node", "left_semi").toDF("b", "block_b"), "b")
+        summed = rows.select("a", "b", "sizes", *((F.col(f"left_{s}") - F.size(f"block_{s}")).alias(f"left_{s}") for s in "ab"),
+                             (F.col("overlap") + F.size(F.array_intersect("block_a", "block_b"))).alias("overlap"))
         most = F.col("overlap") + F.least("left_a", "left_b")
-        return summed.where(most * (100 + self.percent) >= self.percent * (F.col("size_a") + F.col("size_b")))
+        return summed.where(most * (100 + self.percent) >= self.percent * F.col("sizes"))
 
 
 def _within_bounds(percent: int):
@@ -199,33 +212,31 @@ def _few_differences(percent: int):
     return bits * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
 
 
-def _open_columns(shared: DataFrame, groups: DataFrame, parities: DataFrame) -> DataFrame:
-    """The columns whose members still lie in different components, with each column's largest component.
-
-    ``leading`` holds the first of these columns in each member's row.
-    """
+def _open_columns(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The columns whose members still lie in different components, with each column's largest component."""
     placed = shared.select("gram", "node", "size", "position").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     main = (placed.groupBy("gram", "component").agg(F.count("*").alias("members"))
             .groupBy("gram").agg(F.max_by("component", F.struct("members", "component")).alias("main"),
                                  F.count("*").alias("components")).where("components > 1").drop("components"))
-    columns = staged(placed.join(main, "gram"), "open-columns")
-    leading = columns.groupBy("node").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("position", "gram"))), 1, LEADING)["gram"].alias("leading"))
-    return columns.join(parities.join(leading, "node"), "node")
+    return placed.join(main, "gram")
 
 
-def _neighbour_pairs(columns: DataFrame, percent: int) -> DataFrame:
+def _neighbour_pairs(columns: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of each member with the members next to it in size, if they may reach the threshold."""
     before = Window.partitionBy("gram").orderBy("size", "node").rowsBetween(-NEIGHBOURS, -1)
     others = F.collect_list(F.struct(*(F.col(c).alias(f"other_{c}") for c in _MEMBER))).over(before)
-    return (columns.withColumn("others", others).select(*_MEMBER, F.inline("others"))
+    return (columns.join(parities, "node").withColumn("others", others).select(*_MEMBER, F.inline("others"))
             .where("component <> other_component").where(_within_bounds(percent)).where(_few_differences(percent))
             .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")))
 
 
-def _remaining_pairs(columns: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(columns: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
     """All pairs (a, b) of one column that may reach the threshold and lie in different components."""
+    columns = staged(columns, "open-columns")
+    leading = columns.groupBy("node").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct("position", "gram"))), 1, LEADING)["gram"].alias("leading"))
+    columns = columns.join(parities.join(leading, "node"), "node")
     others = columns.where("component <> main").select("gram", *(F.col(c).alias(f"other_{c}") for c in (*_MEMBER, "leading")))
     # A pair over the threshold is within the bounds in the first column that it shares. Rows that share a leading
     # column meet there alone; the few pairs that share later columns only may come up more than once.
@@ -264,7 +275,7 @@ def _linked_nodes(firsts: DataFrame, incidence: _Incidence) -> DataFrame:
     # Neighbours join most copies that are left, so that few members meet all others of their columns.
     parities = firsts.select("node", "parity")
     for find_pairs in (_neighbour_pairs, _remaining_pairs):
-        pairs = find_pairs(_open_columns(shared, groups, parities), percent)
+        pairs = find_pairs(_open_columns(shared, groups), parities, percent)
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(incidence.links(pairs))
         groups = staged(connected_components(links), "groups")
     return groups
