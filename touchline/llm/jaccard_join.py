@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
-from touchline.llm.storage import id_list, staged
+from touchline.llm.storage import id_list, scratch, staged
 from touchline.llm.textarrays import mix, shingle_sets
 
 SKETCH_BITS = 20
@@ -170,10 +170,10 @@ class _Incidence:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = id_list(self.firsts.join(nodes, "node", "left_semi").select("row_key"), "compared-rows")
         rows = _once(self.texts.join(wanted, "row_key", "left_semi"), self.repeated)
-        sets = staged(ngram_blocks(rows, self.width), "ngram-blocks")
-        pairs = id_list(self._close_pairs(pairs, sets), "close-pairs")
-        for k in range(len(BLOCK_ENDS)):
-            pairs = id_list(self._add_block(pairs, sets, k), "summed-pairs")
+        with scratch(ngram_blocks(rows, self.width), "ngram-blocks") as sets:
+            pairs = id_list(self._close_pairs(pairs, sets), "close-pairs")
+            for k in range(len(BLOCK_ENDS)):
+                pairs = id_list(self._add_block(pairs, sets, k), "summed-pairs")
         return pairs.select("a", "b")
 
     def _close_pairs(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
