@@ -1,9 +1,9 @@
 """Token ids of all documents in Huffman-coded files.
 
 Texts are encoded with a ``tokenizers`` file, ids are counted over all documents, and each id gets a
-canonical Huffman code of at most 16 bits. A file holds documents in ascending doc_id order. Each
+canonical Huffman code of at most 16 bits, or as many more as a large vocabulary takes. A file holds documents in ascending doc_id order. Each
 document is a block that can be read alone: its bits, and the bit offset of every 512th id, from where
-decoding looks up 16 bits at a time. A block also holds the position of its first id in its file. The codes'
+decoding looks up the longest code's bits at a time. A block also holds the position of its first id in its file. The codes'
 lengths and the position of each file in the whole sequence stand in the same folder, so a reader needs nothing else.
 
 Defined cases: null and empty texts hold the end id only. Repeated and null doc_ids are blocks of their own, null
@@ -97,8 +97,12 @@ def _encode(path: str, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tu
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
-    """Lengths of a Huffman code for the ids that occur; if it is too long, small counts are raised until it fits."""
+    """Lengths of a Huffman code for the ids that occur; if it is too long, small counts are raised until it fits.
+
+    The longest code has room for a quarter more ids than occur, so that frequent ones keep short codes.
+    """
     used = np.flatnonzero(counts)
+    longest = max(longest, (len(used) + len(used) // 4).bit_length())
     lengths = np.zeros(len(counts), np.uint8)
     if len(used) < 2:
         lengths[used] = 1
@@ -129,12 +133,13 @@ class HuffmanCode:
 
     def __init__(self, lengths: np.ndarray):
         self.lengths = lengths.astype(np.int64)
+        self.longest = max(LONGEST, int(self.lengths.max(initial=0)))
         order = np.flatnonzero(lengths)
         order = order[np.argsort(lengths[order], kind="stable")]
-        spans = 1 << (LONGEST - self.lengths[order])
+        spans = 1 << (self.longest - self.lengths[order])
         self.codes = np.zeros(len(lengths), np.int64)
-        self.codes[order] = (np.cumsum(spans) - spans) >> (LONGEST - self.lengths[order])
-        self.table = np.zeros(1 << LONGEST, np.int32)
+        self.codes[order] = (np.cumsum(spans) - spans) >> (self.longest - self.lengths[order])
+        self.table = np.zeros(1 << self.longest, np.int32)
         self.table[:spans.sum()] = np.repeat(order, spans)
 
     def encode(self, ids: np.ndarray, sizes: np.ndarray) -> list[tuple[bytes, np.ndarray]]:
@@ -168,7 +173,8 @@ class HuffmanCode:
         for step in range(int(left[0]) if len(left) else 0):
             n = int(np.searchsorted(-left, -step, "left"))
             byte = at[:n] >> 3
-            window = (data[byte] << 16 | data[byte + 1] << 8 | data[byte + 2]) >> (8 - (at[:n] & 7)) & 0xFFFF
+            window = data[byte] << 24 | data[byte + 1] << 16 | data[byte + 2] << 8 | data[byte + 3]
+            window = window >> (32 - self.longest - (at[:n] & 7)) & ((1 << self.longest) - 1)
             found = self.table[window]
             ids[out[:n] + step] = found
             at[:n] += self.lengths[found]
