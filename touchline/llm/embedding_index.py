@@ -7,8 +7,11 @@ threshold distance from that plane. Table lookups give the distance to each code
 its stored coding error cannot bring the vector within the threshold. The rest are compared exactly.
 No link is lost whatever the centres are, so these are trained on a bounded sample.
 
+Only vectors of equal length are compared. The centres have the most frequent length; other vectors are cut or padded
+with zeros to find lists and codes, which moves no two of them further apart, and are compared whole afterwards.
+
 Defined cases: vectors link only within equal labels that are not null. Null vectors, zero vectors, and
-vectors with null or non-finite components stay alone, as do vectors of another length than most.
+vectors with null or non-finite components stay alone.
 Copies of a vector are compared once and count as links of each other. Rows repeating a vec_id are one.
 """
 
@@ -33,6 +36,11 @@ def _squares(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum((x * x).sum(1)[:, None] - 2 * x @ centres.T + (centres * centres).sum(1), 0)
 
 
+def _fitted(x: np.ndarray, width: int) -> np.ndarray:
+    """Rows cut or padded with zeros to ``width`` components."""
+    return np.pad(x[:, :width], ((0, 0), (0, max(0, width - x.shape[1]))))
+
+
 def k_means(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     centres = x[np.random.default_rng(0).permutation(len(x))[:k]].copy()
     for _ in range(rounds):
@@ -98,9 +106,8 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.98, sample_rows: int
     if size is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    copies = copies.where(F.size("embedding") == size["size"])
-
-    sample = np.array([r["embedding"] for r in copies.orderBy(F.xxhash64("first_id")).limit(sample_rows)
+    width = size["size"]
+    sample = np.array([r["embedding"] for r in copies.where(F.size("embedding") == width).orderBy(F.xxhash64("first_id")).limit(sample_rows)
                       .select("embedding").toLocalIterator()])
     sample /= np.abs(sample).max(1, keepdims=True)
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
@@ -108,32 +115,30 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.98, sample_rows: int
     reach = float(np.sqrt(2 - 2 * cosine)) + SLACK
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
+        for size, batch in (part for mixed in batches for part in mixed.groupby(mixed.embedding.map(len))):
             raw = np.stack(batch.embedding)
             x = raw / np.abs(raw).max(1, keepdims=True)
-            home, probes, codes, error = books.file(x / np.linalg.norm(x, axis=1, keepdims=True), reach)
-            yield pd.DataFrame({"label": batch.label, "first_id": batch.first_id, "copies": batch.copies,
+            home, probes, codes, error = books.file(_fitted(x / np.linalg.norm(x, axis=1, keepdims=True), width), reach)
+            yield pd.DataFrame({"label": batch.label, "size": size, "first_id": batch.first_id, "copies": batch.copies,
                                 "embedding": batch.embedding, "home": home, "probes": probes,
                                 "codes": [c.tobytes() for c in codes], "error": error})
 
     label = dict(rows.dtypes)["label"]
-    kind = (f"label {label}, first_id bigint, copies bigint, embedding array<double>, home int, probes array<int>, "
+    kind = (f"label {label}, size int, first_id bigint, copies bigint, embedding array<double>, home int, probes array<int>, "
             "codes binary, error double")
     filed = staged(copies.select("label", F.col("first_id").cast("long"), "copies", "embedding").mapInPandas(file, kind), "filed-vectors")
-    queries = filed.select("label", F.explode("probes").alias("list"), "first_id", "embedding")
+    queries = filed.select("label", "size", F.explode("probes").alias("list"), "first_id", "embedding")
 
     # Long lists and their queries are cut into blocks, and every block of one meets every block of the other.
-    blocks = lambda table, by, name: table.groupBy("label", F.col(by).alias("list")).agg(  # one row per list
+    blocks = lambda table, by, name: table.groupBy("label", "size", F.col(by).alias("list")).agg(  # one row per list
         F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    cuts = blocks(filed, "home", "stored").join(blocks(queries, "list", "asked"), ["label", "list"])
+    cuts = blocks(filed, "home", "stored").join(blocks(queries, "list", "asked"), ["label", "size", "list"])
     deal = lambda cut: F.pmod(F.xxhash64("first_id"), F.col(cut)).cast("int")
     every = lambda cut: F.explode(F.sequence(F.lit(0), F.col(cut) - 1))
-    keys = ["label", "list", "stored_block", "asked_block"]
-    stored = filed.withColumnRenamed("home", "list").join(cuts, ["label", "list"]).withColumn(
+    keys = ["label", "size", "list", "stored_block", "asked_block"]
+    stored = filed.withColumnRenamed("home", "list").join(cuts, ["label", "size", "list"]).withColumn(
         "stored_block", deal("stored")).withColumn("asked_block", every("asked"))
-    asked = queries.join(cuts, ["label", "list"]).withColumn("asked_block", deal("asked")).withColumn(
+    asked = queries.join(cuts, ["label", "size", "list"]).withColumn("asked_block", deal("asked")).withColumn(
         "stored_block", every("stored"))
 
     stored, asked = stored.toDF(*stored.columns), asked.toDF(*asked.columns)
@@ -146,11 +151,11 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.98, sample_rows: int
         x, q = np.stack(held.embedding), np.stack(wanted.embedding)
         x, q = (v / np.abs(v).max(1, keepdims=True) for v in (x, q))
         norms = np.linalg.norm(x, axis=1)
-        unit = q / np.linalg.norm(q, axis=1, keepdims=True)
+        unit = _fitted(q / np.linalg.norm(q, axis=1, keepdims=True), width)
         ids, asks = held.first_id.to_numpy(), wanted.first_id.to_numpy()
         left, right = [], []
         for at in range(0, len(q), 256):
-            near = books.distances(unit[at:at + 256], int(key[1]), codes) <= reach + held.error.to_numpy() + SLACK
+            near = books.distances(unit[at:at + 256], int(key[2]), codes) <= reach + held.error.to_numpy() + SLACK
             i, j = np.nonzero(near & (asks[at:at + 256, None] != ids))
             for some in range(0, len(i), 1 << 16):
                 a, b = i[some:some + (1 << 16)] + at, j[some:some + (1 << 16)]
