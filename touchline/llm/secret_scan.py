@@ -4,7 +4,7 @@ Three formats are matched everywhere: values after words like ``password``, acce
 hexadecimal runs. Texts with ``:`` or ``=`` are also read as source code or configuration: each name is
 paired with its literals, names that stand for earlier constants are followed back to them, and a literal that
 reaches a sensitive name is a secret if it looks random enough. Literals may hold spaces, be triple-quoted,
-start on a later line than their name, and be joined over lines in any number.
+start on a later line than their name, and be joined over lines in any number. An indented block after ``name: |`` is one literal.
 
 Defined cases: null and empty texts hold no secrets. Positions count code points. Spans may overlap when
 formats do; masking joins them. Other columns pass through, except those named like a result.
@@ -29,7 +29,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "literal")
 
-TARGET = re.compile(r"""([A-Za-z_][\w.-]{0,99}+)["'\]]{0,2}\s{0,40}(?::=|=>|[:=](?![=/]))""", re.ASCII)
+# A name is tried from its first character only, so that long runs of letters are read once.
+TARGET = re.compile(r"""(?<![\w.-])[\d.-]*+([A-Za-z_][\w.-]*+)["'\]]{0,2}+\s*+(?::=|=>|[:=](?![=/]))""", re.ASCII)
+BLOCK = re.compile(r"[ \t]*[|>][+-]?[1-9]?[+-]?[ \t]*(?:#[^\n]*)?\r?\n")
 PART = re.compile(r"""[bfru]{0,2}(?:\"""([^"\\]*+(?:(?:\\[\s\S]|"(?!""))[^"\\]*+)*+)\"""|\'''([^'\\]*+(?:(?:\\[\s\S]|'(?!''))[^'\\]*+)*+)\'''
                         |"([^"\\\n]*+(?:\\(?:\r\n|[\s\S])[^"\\\n]*+)*+)"|'([^'\\\n]*+(?:\\(?:\r\n|[\s\S])[^'\\\n]*+)*+)'
                         |"([^"\n]*)"|'([^'\n]*)')
@@ -139,9 +141,27 @@ class _Values:
                 return None
         return end, at
 
+    def _block(self, target: int, begin: int) -> Value | None:
+        """The lines from ``begin`` that are indented deeper than the line of ``target``."""
+        text, line = self.text, self.text.rfind("\n", 0, target) + 1
+        indent, first, end = BLANKS.match(text, line).end() - line, None, begin
+        while begin < len(text):
+            at, after = BLANKS.match(text, begin).end(), text.find("\n", begin) + 1 or len(text) + 1
+            if not text.startswith(("\n", "\r\n"), at) and at < len(text):
+                if at - begin <= indent:
+                    break
+                first, end = at if first is None else first, after - 1
+            begin = after
+        return None if first is None else _literal(text, first, end - text.endswith("\r", first, end))
+
     def assign(self, target: re.Match) -> Value | None:
         """The value after ``target``; its name stands for it from here on."""
         begin, chain, value = target.end(), [], None
+        if block := BLOCK.match(self.text, begin):
+            value = self._block(target.start(), block.end())
+            if value is not None:
+                self.constants[target[1]] = value
+            return value
         at = self._after_gap(begin)
         bracket = self.text.find("(", begin, at) >= 0
         while at not in self.read:
