@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.asof import ball_player_asof, nearest_player, objects_of_type, players_near_ball
-from touchline.session import delete_work_dir, new_work_dir, use_utc
+from touchline.session import delete_work_dir, new_work_dir, size_tasks, use_utc
 from touchline.sources.archive import archive_positions
 from touchline.sources.changelog import current_matches, current_roster
-from touchline.sources.tables import read_table
+from touchline.sources.tables import read_table, table_bytes
 
 
 @dataclass
@@ -51,6 +51,7 @@ class Archive:
 
     @cached_property
     def samples(self) -> DataFrame:
+        size_tasks(self.spark, table_bytes(self.spark, self.root, "tracking_samples"))
         return self.table("tracking_samples")
 
     @cached_property
