@@ -23,3 +23,12 @@ def test_shuffles_begin_with_more_partitions_for_a_larger_archive(spark, sf0001,
     plan = plan_text(getattr(module, name)(spark.newSession(), sf0001))
     into_order = re.findall(r"hashpartitioning\(match_id#\w+, object_id#\w+, _chunk#\w+, (\d+)\), REPARTITION", plan)
     assert into_order and min(map(int, into_order)) > 50
+
+
+def test_a_dense_match_is_written_by_several_tasks(spark, tmp_path):
+    apart = spark.newSession()
+    apart.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    rows = apart.range(0, 200_000, 1, 8).select(F.lit(1).alias("match_id"), F.timestamp_micros("id").alias("ts"), F.rand(1).alias("x"))
+    detection._write(rows, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out" / "match_id=1").glob("*.parquet"))) > 4
+    assert apart.read.parquet(str(tmp_path / "out")).count() == 200_000

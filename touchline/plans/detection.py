@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.asof import ball_player_asof, ball_samples, nearest_player, players_near_ball
-from touchline.operators.tracks import time_chunk
 from touchline.operators.kinematics import KINEMATICS_COLUMNS, kinematics
 from touchline.operators.possession import possession_events, changes_from_nearest
 from touchline.operators.zones import add_zone_flags, zone_events
@@ -41,8 +40,8 @@ def _mark_done(spark: SparkSession, path: str) -> None:
 
 
 def _write(df: DataFrame, path: str) -> None:
-    # By match and hour: a long match is written by several tasks.
-    (df.repartition("match_id", time_chunk("ts", 3600)).write.mode("overwrite")
+    # Spark splits the rows of a large match, however dense they are in time, among several tasks.
+    (df.hint("rebalance", "match_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("match_id").parquet(path))
 
 
