@@ -32,3 +32,21 @@ def test_a_dense_match_is_written_by_several_tasks(spark, tmp_path):
     detection._write(rows, str(tmp_path / "out"))
     assert len(list((tmp_path / "out" / "match_id=1").glob("*.parquet"))) > 4
     assert apart.read.parquet(str(tmp_path / "out")).count() == 200_000
+
+
+def test_the_lookup_moves_each_sample_once(spark, sf0001):
+    positions = Archive(spark.newSession(), sf0001).positions
+    plan = plan_text(asof.ball_player_asof(positions, positions.filter("object_id = 200")))
+    moved = plan.split("Union\n")[1].splitlines()[0]
+    assert "_kind" in moved and "struct" not in moved
+
+
+def test_pressure_counts_opponents_only(spark):
+    row = "match_id long, object_id int, ts timestamp, seq long, x double, y double, z double"
+    at = "timestamp'2024-01-01 10:00:00'"
+    positions = spark.sql(f"select * from values (1L, 5, {at}, 1L, 0D, 0D, 0D), (1L, 6, {at}, 2L, 1D, 0D, 0D), (1L, 7, {at}, 3L, 3D, 4D, 0D), "
+                          f"(1L, 8, {at}, 4L, 0D, 2D, 9D), (1L, 8, {at}, 9L, 0D, 1D, 0D) as t(match_id, object_id, ts, seq, x, y, z)").to(spark.createDataFrame([], row).schema)
+    roster = spark.createDataFrame([(1, 5, 1), (1, 6, 1), (1, 7, 2), (1, 8, 2)], "match_id long, object_id int, object_type int")
+    held = positions.filter("object_id = 5").selectExpr("*", "ts as ball_ts", "explode(array(2L, 5L)) as ball_seq")
+    found = asof.pressure_on_holder(held, positions, roster).orderBy("ball_seq").collect()
+    assert [tuple(r) for r in found] == [(2, 1, 5, 0, None), (5, 1, 5, 1, 2.0)]

@@ -120,4 +120,4 @@ def nearest_opponent(spark: SparkSession, root: str) -> DataFrame:
 def pressure_on_holder(spark: SparkSession, root: str) -> DataFrame:
     """Opponents within 5 m of the ball holder at each ball sample."""
     a = Archive(spark, root)
-    return asof.pressure_on_holder(a.nearest, a.pairs, a.roster)
+    return asof.pressure_on_holder(a.nearest, a.saved_positions, a.roster)
