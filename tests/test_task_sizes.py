@@ -15,6 +15,7 @@ from tests.test_plans import plan_text
 TRACK_QUERIES = [
     (ingest, "format_event_time"),
     (tables, "player_zone_events"),
+    (analytics, "speed_zone_time"),
 ]
 
 
