@@ -16,6 +16,7 @@ TRACK_QUERIES = [
     (ingest, "format_event_time"),
     (tables, "player_zone_events"),
     (analytics, "speed_zone_time"),
+    (analytics, "speed_quantiles_approx"),
 ]
 
 
