@@ -17,6 +17,7 @@ TRACK_QUERIES = [
     (tables, "player_zone_events"),
     (analytics, "speed_zone_time"),
     (analytics, "speed_quantiles_approx"),
+    (analytics, "top_speed"),
 ]
 
 
