@@ -18,6 +18,7 @@ TRACK_QUERIES = [
     (analytics, "speed_zone_time"),
     (analytics, "speed_quantiles_approx"),
     (analytics, "top_speed"),
+    (analytics, "sprints"),
 ]
 
 
