@@ -19,6 +19,7 @@ TRACK_QUERIES = [
     (analytics, "speed_quantiles_approx"),
     (analytics, "top_speed"),
     (analytics, "sprints"),
+    (events, "displacement"),
 ]
 
 
