@@ -20,6 +20,7 @@ TRACK_QUERIES = [
     (analytics, "top_speed"),
     (analytics, "sprints"),
     (events, "displacement"),
+    (events, "kinematics_job"),
 ]
 
 
