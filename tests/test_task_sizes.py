@@ -21,6 +21,7 @@ TRACK_QUERIES = [
     (analytics, "sprints"),
     (events, "displacement"),
     (events, "kinematics_job"),
+    (events, "kinematics_legacy_dt"),
 ]
 
 
