@@ -22,6 +22,7 @@ TRACK_QUERIES = [
     (events, "displacement"),
     (events, "kinematics_job"),
     (events, "kinematics_legacy_dt"),
+    (events, "velocity"),
 ]
 
 
