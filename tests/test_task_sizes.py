@@ -23,6 +23,7 @@ TRACK_QUERIES = [
     (events, "kinematics_job"),
     (events, "kinematics_legacy_dt"),
     (events, "velocity"),
+    (ingest, "feed_to_positions_merge"),
 ]
 
 
