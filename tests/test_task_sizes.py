@@ -24,6 +24,7 @@ TRACK_QUERIES = [
     (events, "kinematics_legacy_dt"),
     (events, "velocity"),
     (ingest, "feed_to_positions_merge"),
+    (analytics, "track_resample"),
 ]
 
 
