@@ -25,6 +25,7 @@ TRACK_QUERIES = [
     (events, "velocity"),
     (ingest, "feed_to_positions_merge"),
     (analytics, "track_resample"),
+    (tables, "latest_position"),
 ]
 
 
