@@ -26,6 +26,7 @@ TRACK_QUERIES = [
     (ingest, "feed_to_positions_merge"),
     (analytics, "track_resample"),
     (tables, "latest_position"),
+    (tables, "head_per_object"),
 ]
 
 
