@@ -27,6 +27,7 @@ TRACK_QUERIES = [
     (analytics, "track_resample"),
     (tables, "latest_position"),
     (tables, "head_per_object"),
+    (analytics, "distance_leaders"),
 ]
 
 
