@@ -28,6 +28,7 @@ TRACK_QUERIES = [
     (tables, "latest_position"),
     (tables, "head_per_object"),
     (analytics, "distance_leaders"),
+    (analytics, "team_shape"),
 ]
 
 
