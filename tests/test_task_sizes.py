@@ -29,6 +29,7 @@ TRACK_QUERIES = [
     (tables, "head_per_object"),
     (analytics, "distance_leaders"),
     (analytics, "team_shape"),
+    (analytics, "distance_covered"),
 ]
 
 
