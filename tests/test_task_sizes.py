@@ -1,12 +1,16 @@
 """Tasks stay small however large the archive is."""
 
 import glob
+import os
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from touchline import session
+from touchline.llm import pieces, secret_scan, toxicity
 from touchline.operators import asof
 from touchline.plans import analytics, detection, events, ingest, tables
 from touchline.plans.inputs import Archive
@@ -66,3 +70,16 @@ def test_pressure_counts_opponents_only(spark):
     held = positions.filter("object_id = 5").selectExpr("*", "ts as ball_ts", "explode(array(2L, 5L)) as ball_seq")
     found = asof.pressure_on_holder(held, positions, roster).orderBy("ball_seq").collect()
     assert [tuple(r) for r in found] == [(2, 1, 5, 0, None), (5, 1, 5, 1, 2.0)]
+
+
+@pytest.mark.parametrize("prepare", [
+    lambda texts: pieces.encode_texts(texts, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")),
+    secret_scan.mask_texts,
+    lambda texts: toxicity.score_toxicity(texts, toxicity.ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)),
+])
+def test_long_texts_reach_python_in_small_batches(spark, prepare):
+    apart = spark.newSession()
+    texts = apart.range(0, 3000, 1, 1).selectExpr("id as doc_id", "repeat('a b ', 5000) as text")
+    prepare(texts)
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"bytes": [b.nbytes]}) for b in batches), "bytes long").collect()
+    assert sum(r.bytes for r in sizes) > 60_000_000 and max(r.bytes for r in sizes) < 5_000_000
