@@ -45,6 +45,15 @@ def test_shuffles_begin_with_more_partitions_for_a_larger_archive(spark, sf0001,
     assert into_order and min(map(int, into_order)) > 50
 
 
+def test_a_session_that_joins_no_partitions_gets_more_of_them(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(session, "INPUT_BYTES", 1000)
+    apart = spark.newSession()
+    apart.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    plan = plan_text(events.displacement(apart, sf0001))
+    into_order = re.findall(r"_chunk#\w+, (\d+)\), REPARTITION", plan)
+    assert into_order and min(map(int, into_order)) > 50
+
+
 def test_a_dense_match_is_written_by_several_tasks(spark, tmp_path):
     apart = spark.newSession()
     apart.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
